@@ -18,13 +18,32 @@ def keep_first(df: DataFrame, key: str | list[str], order: list[Column | str]) -
     return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def new_rows_only(batch: DataFrame, target_ids: DataFrame | None, key: str = "unique_id") -> DataFrame:
+# Largest batch, in keys, whose key set is broadcast to probe the target's history.
+BROADCAST_KEYS_LIMIT = 500_000
+
+
+def new_rows_only(
+    batch: DataFrame, target_ids: DataFrame | None, key: str = "unique_id", batch_keys: int | None = None
+) -> DataFrame:
     """Rows of ``batch`` whose ``key`` the target has never held.
 
     ``target_ids`` is the target's key column (``None`` when the target does
     not exist yet).  A left anti join reads only the target's key; unlike SQL
     ``NOT IN`` a NULL key in the target does not empty the result.
+
+    Spark can only broadcast the right side of an anti join, which here is
+    the ever-growing history.  When the caller knows the batch holds at most
+    ``BROADCAST_KEYS_LIMIT`` keys, the batch's keys are broadcast instead: the
+    history is semi-joined against them map-side (no shuffle of the history),
+    and the batch is anti-joined with that small result.  Larger or unknown
+    batches take the shuffle join, which adaptive execution may still turn
+    into a broadcast at run time.
     """
     if target_ids is None:
         return batch
-    return batch.join(target_ids.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+    history = target_ids.select(key).where(F.col(key).isNotNull())
+    if batch_keys is not None and batch_keys <= BROADCAST_KEYS_LIMIT:
+        keys = batch.select(key).distinct()
+        seen = history.join(F.broadcast(keys), key, "left_semi").distinct()
+        return batch.join(F.broadcast(seen), key, "left_anti")
+    return batch.join(history, key, "left_anti")
