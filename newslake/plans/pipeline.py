@@ -302,3 +302,16 @@ def rebuild_silver(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS) ->
     first = keep_first(bronze, "unique_id", ["load_date_time"])
     lake.silver.append(to_silver(first, run_ts))
     return lake.silver.read(spark, conform_silver)
+
+
+_SERVING_COLUMNS = """unique_id, source, title, link, summary, author, media_content, load_date_time, load_date,
+       pub_date, term1, term2, transform_date, text_for_analysis, sentiment, score,
+       CAST(timezone('Asia/Kolkata', pub_date) AS DATE) AS pubDate"""
+
+PUBLISH_NEWS_SQL = f"""
+SELECT {_SERVING_COLUMNS}
+FROM gold_entries g
+WHERE NOT EXISTS (SELECT 1 FROM news_data n WHERE n.unique_id = g.unique_id)
+"""
+
+INITIAL_PUBLISH_SQL = f"SELECT {_SERVING_COLUMNS} FROM gold_entries"

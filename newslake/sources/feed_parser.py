@@ -39,7 +39,7 @@ MEDIA_TYPE = "array<map<string,string>>"
 
 
 def _fix_text(text: Column) -> Column:
-    nbsp = F.replace(text, F.lit("&nbsp;"), F.lit(" "))
+    nbsp = F.replace(text, F.lit("&nbsp;"), F.lit("\u00a0"))
     return F.regexp_replace(nbsp, BARE_AMPERSAND, "&amp;")
 
 
@@ -104,7 +104,7 @@ def split_items(polls: DataFrame) -> DataFrame:
     """
     ok = polls.where(F.col("body").isNotNull() & F.col("http_status").between(200, 299))
     ok = ok.select("poll_id", "source", "fetched_at", "body").dropDuplicates(["poll_id"])
-    text = F.regexp_replace(F.decode("body", "UTF-8"), "^﻿", "")
+    text = F.regexp_replace(F.decode("body", "UTF-8"), "^\ufeff", "")
     return ok.select(
         "poll_id",
         "source",
