@@ -114,6 +114,28 @@ class OnnxToneModel(ToneModel):
         return [TONE_LABELS[i] for i in best], [float(probs[r, i]) for r, i in enumerate(best)]
 
 
+class LexiconToneModel(ToneModel):
+    """The :class:`LexiconScorer` rule as a Python model, for running the UDF path without weights."""
+
+    max_chars = 1_000_000
+
+    def __init__(self, positive: Sequence[str], negative: Sequence[str], prior: float = 3.0):
+        import re
+
+        self.positive, self.negative, self.prior = frozenset(positive), frozenset(negative), prior
+        self.word = re.compile("[a-z]+")
+
+    def predict(self, texts):
+        labels, scores = [], []
+        for text in texts:
+            tokens = self.word.findall(text.lower())
+            p = sum(t in self.positive for t in tokens)
+            n = sum(t in self.negative for t in tokens)
+            labels.append("Positive" if p > n else "Negative" if p < n else "Neutral")
+            scores.append((1 + max(p, n)) / (self.prior + p + n))
+        return labels, scores
+
+
 class TransformersToneModel(ToneModel):
     """The ``transformers`` text-classification pipeline for a named model."""
 
@@ -127,27 +149,35 @@ class TransformersToneModel(ToneModel):
         return [o["label"] for o in out], [float(o["score"]) for o in out]
 
 
+# Models already loaded in this Python worker, by (kind, parameters).
 _MODELS: dict[tuple, ToneModel] = {}
 
 
-def _load(kind: str, where: str) -> ToneModel:
+def _load(kind: str, where) -> ToneModel:
     key = (kind, where)
     if key not in _MODELS:
-        _MODELS[key] = OnnxToneModel(where) if kind == "onnx" else TransformersToneModel(where)
+        if kind == "onnx":
+            _MODELS[key] = OnnxToneModel(where)
+        elif kind == "transformers":
+            _MODELS[key] = TransformersToneModel(where)
+        elif kind == "lexicon":
+            _MODELS[key] = LexiconToneModel(*where)
+        else:
+            raise ValueError(f"unknown tone model kind {kind!r}")
     return _MODELS[key]
 
 
-def register_model(kind: str, where: str, model: ToneModel) -> None:
-    """Install ``model`` for ``(kind, where)`` in this Python process (for embedding or tests)."""
-    _MODELS[(kind, where)] = model
-
-
 @dataclass(frozen=True)
 class ModelScorer:
-    """Score with a tone model inside an iterator pandas UDF."""
+    """Score with a tone model inside an iterator pandas UDF.
+
+    ``kind`` is ``onnx`` (``where`` is a folder with ``model.onnx`` and
+    ``tokenizer.json``), ``transformers`` (``where`` is a model name) or
+    ``lexicon`` (``where`` is ``(positive, negative, prior)``).
+    """
 
     kind: str
-    where: str
+    where: object
     batch_size: int = 64
 
     def __call__(self, text: Column) -> Column:
