@@ -60,15 +60,28 @@ def headlines_per_source(news: DataFrame, date_from: DateLike, date_to: DateLike
     )
 
 
+def top_scored(news: DataFrame, as_of: DateLike, sentiment: str, k: int, columns: list[str]) -> DataFrame:
+    """The ``k`` highest scores of one label from ``as_of - 7`` onward, ties by id.
+
+    ``orderBy().limit()`` is planned as a per-task top-k followed by a merge
+    of ``k`` rows per task, so no full sort or shuffle of the rows happens.
+    """
+    label = lower_label(F.col("sentiment"))
+    chosen = news.where(_since(7, as_of) & (label == sentiment.lower()) & F.col("score").isNotNull())
+    cols = [label.alias("sentiment") if c == "sentiment" else F.col(c) for c in columns]
+    extra = [] if "unique_id" in columns else [F.col("unique_id")]
+    top = chosen.select(*cols, *extra).orderBy(F.desc("score"), F.asc("unique_id")).limit(k)
+    return top.select(*columns)
+
+
 def top_stories(news: DataFrame, as_of: DateLike, sentiment: str, k: int = 50) -> DataFrame:
     """The ``k`` highest scores of one label from ``as_of - 7`` onward, over all sources."""
-    return (
-        news.where(_since(7, as_of) & (lower_label(F.col("sentiment")) == sentiment.lower()) & F.col("score").isNotNull())
-        .select("source", "title", "link", "pub_date", lower_label(F.col("sentiment")).alias("sentiment"), "score", "unique_id")
-        .orderBy(F.desc("score"), F.asc("unique_id"))
-        .limit(k)
-        .drop("unique_id")
-    )
+    return top_scored(news, as_of, sentiment, k, ["source", "title", "link", "pub_date", "sentiment", "score"])
+
+
+def sentiment_mix(news: DataFrame) -> DataFrame:
+    """Rows per lower-case label over all days."""
+    return news.groupBy(lower_label(F.col("sentiment")).alias("sentiment")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def daily_headline_trend(news: DataFrame, as_of: DateLike, days: int = 30) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from newslake import DEFAULT_TZ, schemas
 from newslake.functions.dates import local_date, parse_load_date, parse_load_time, parse_published
+from newslake.functions.identity import stable_id
 from newslake.functions.sentiment import default_scorer
 from newslake.functions.tags import tag_terms
 from newslake.functions.text import analysis_text, nulls_for_nan
@@ -61,8 +62,9 @@ class Lake:
         return f"{self.work}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def _run_instant(run_ts: str):
-    return F.lit(run_ts).cast("timestamp")
+def _run_instant(run_ts: str | None):
+    """The run's instant: a fixed ``run_ts`` text, or the current time when ``None``."""
+    return F.current_timestamp() if run_ts is None else F.lit(run_ts).cast("timestamp")
 
 
 # ---------------------------------------------------------------- conforming
@@ -136,6 +138,22 @@ def to_serving(gold: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     return gold.withColumn("pubDate", local_date(F.col("pub_date"), tz)).select(*schemas.names(schemas.SERVING))
 
 
+def entries_to_stories(entries: DataFrame, scorer, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Entries (``entry_pos``, ``source``, ``title``, ``summary``, ``published``) as scored stories.
+
+    Each story gets its stable id; of entries sharing an id the one with the
+    smallest ``entry_pos`` is kept; the publication text becomes ``pub_date``
+    and the local ``pubDate``; the analysis text is scored.  The result
+    answers the dashboard questions directly, without landing any layer.
+    """
+    with_id = entries.withColumn("unique_id", stable_id(F.col("title"), F.col("source")))
+    first = keep_first(with_id, "unique_id", ["entry_pos"])
+    dated = first.withColumn("pub_date", parse_published(F.col("published"), tz)).withColumn(
+        "pubDate", local_date(F.col("pub_date"), tz)
+    )
+    return with_sentiment(dated, scorer)
+
+
 # ---------------------------------------------------------------- stages
 
 @dataclass
