@@ -98,12 +98,15 @@ def _tags(categories: Column) -> Column:
 def split_items(polls: DataFrame) -> DataFrame:
     """One row per item span of every successful poll, numbered from 0 in document order.
 
-    Repeated poll rows (same ``poll_id``) count once; failed polls, NULL
-    bodies and error pages give nothing.  The body is dropped right after
-    the split so that later stages carry only item text.
+    Repeated poll rows (same ``poll_id``) are identical copies and count
+    once: ``distinct`` removes them with a hash aggregation (map-side
+    partial, then one shuffle), where a keyed ``dropDuplicates`` would sort
+    the bodies.  Failed polls, NULL bodies and error pages give nothing.
+    The body is dropped right after the split so that later stages carry
+    only item text.
     """
     ok = polls.where(F.col("body").isNotNull() & F.col("http_status").between(200, 299))
-    ok = ok.select("poll_id", "source", "fetched_at", "body").dropDuplicates(["poll_id"])
+    ok = ok.select("poll_id", "source", "fetched_at", "body").distinct()
     text = F.regexp_replace(F.decode("body", "UTF-8"), "^\ufeff", "")
     return ok.select(
         "poll_id",
