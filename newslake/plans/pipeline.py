@@ -184,11 +184,13 @@ def bronze_stage(spark: SparkSession, polls: DataFrame, lake: Lake, tz: str = DE
 
 
 def silver_stage(spark: SparkSession, lake: Lake, run_ts: str = RUN_TS, tz: str = DEFAULT_TZ) -> StageResult:
-    """Conform and type every bronze entry whose id silver lacks (earliest load per id)."""
-    bronze = lake.bronze.read(spark, lambda df: conform_bronze(df, tz))
-    if bronze is None:
+    """Conform and type every bronze entry whose id silver lacks (earliest load per id).
+
+    Only bronze partitions holding ids silver lacks are read in full.
+    """
+    new = lake.bronze.pending(spark, lake.silver.ids(spark), lambda df: conform_bronze(df, tz))
+    if new is None:
         return StageResult("silver", None, 0)
-    new = new_rows_only(bronze, lake.silver.ids(spark))
     first = keep_first(new, "unique_id", ["load_date_time"])
     batch = stage(spark, to_silver(first, run_ts, tz), lake.staging("silver"))
     appended = batch.count()
@@ -201,10 +203,9 @@ def gold_stage(
     spark: SparkSession, lake: Lake, run_ts: str = RUN_TS, scorer=None, tz: str = DEFAULT_TZ
 ) -> StageResult:
     """Score every silver entry whose id gold lacks; only new rows reach the model."""
-    silver = lake.silver.read(spark, conform_silver)
-    if silver is None:
+    new = lake.silver.pending(spark, lake.gold.ids(spark), conform_silver)
+    if new is None:
         return StageResult("gold", None, 0)
-    new = new_rows_only(silver, lake.gold.ids(spark))
     first = keep_first(new, "unique_id", ["load_date_time"])
     scorer = scorer or default_scorer(spark)
     batch = stage(spark, to_gold(first, run_ts, scorer, tz), lake.staging("gold"))
@@ -216,10 +217,10 @@ def gold_stage(
 
 def publish_stage(spark: SparkSession, lake: Lake, tz: str = DEFAULT_TZ) -> StageResult:
     """Append every gold row whose id the serving table lacks, repeats included."""
-    gold = lake.gold.read(spark, conform_gold)
-    if gold is None:
+    new = lake.gold.pending(spark, lake.serving.ids(spark), conform_gold)
+    if new is None:
         return StageResult("serving", None, 0)
-    rows = to_serving(new_rows_only(gold, lake.serving.ids(spark)), tz)
+    rows = to_serving(new, tz)
     batch = stage(spark, rows, lake.staging("serving"))
     appended = batch.count()
     if appended:

@@ -57,6 +57,38 @@ class Layer:
         """Only the key column of every part: the scan reads that one column."""
         return self.read(spark, lambda df: df.select(key))
 
+    def pending(
+        self,
+        spark: SparkSession,
+        target_ids: DataFrame | None,
+        conform: Callable[[DataFrame], DataFrame] | None = None,
+        key: str = "unique_id",
+    ) -> DataFrame | None:
+        """Rows of the layer whose ``key`` is not among ``target_ids``.
+
+        For the partitioned root, the pending keys are first found from the
+        key and partition columns alone (a narrow columnar scan); only the
+        partitions that hold pending keys are then read in full.  The list of
+        such partition values is bounded by the number of partitions (days),
+        so it is collected.  Older, unpartitioned tables are read whole.
+        """
+        from pyspark.sql import functions as F
+
+        from newslake.operators.incremental import new_rows_only
+
+        out = None
+        for df in self.parts(spark):
+            prune = self.partition_by[0] if self.partition_by and self.partition_by[0] in df.columns else None
+            if prune is not None and target_ids is not None:
+                waiting = new_rows_only(df.select(key, prune), target_ids, key)
+                values = [row[0] for row in waiting.select(prune).distinct().collect()]
+                if not values:
+                    continue
+                df = df.where(F.col(prune).isin(values))
+            rows = new_rows_only(conform(df) if conform else df, target_ids, key)
+            out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+        return out
+
     def append(self, batch: DataFrame) -> None:
         """Append ``batch`` under the root, one directory per partition value.
 
