@@ -99,14 +99,17 @@ def split_items(polls: DataFrame) -> DataFrame:
     """One row per item span of every successful poll, numbered from 0 in document order.
 
     Repeated poll rows (same ``poll_id``) are identical copies and count
-    once: ``distinct`` removes them with a hash aggregation (map-side
-    partial, then one shuffle), where a keyed ``dropDuplicates`` would sort
-    the bodies.  Failed polls, NULL bodies and error pages give nothing.
-    The body is dropped right after the split so that later stages carry
-    only item text.
+    once: polls are hash-partitioned by ``poll_id`` into
+    ``spark.sql.shuffle.partitions`` tasks (a fixed count, so adaptive
+    execution does not fold the CPU-heavy parsing into a few tasks) and
+    ``distinct`` removes copies within each task by hashing, where a keyed
+    ``dropDuplicates`` would sort the bodies.  Failed polls, NULL bodies and
+    error pages give nothing.  The body is dropped right after the split so
+    that later stages carry only item text.
     """
+    tasks = int(polls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ok = polls.where(F.col("body").isNotNull() & F.col("http_status").between(200, 299))
-    ok = ok.select("poll_id", "source", "fetched_at", "body").distinct()
+    ok = ok.select("poll_id", "source", "fetched_at", "body").repartition(tasks, "poll_id").distinct()
     text = F.regexp_replace(F.decode("body", "UTF-8"), "^\ufeff", "")
     return ok.select(
         "poll_id",
