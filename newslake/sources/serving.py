@@ -44,10 +44,15 @@ class JdbcServingTable:
 
 @dataclass(frozen=True)
 class ParquetServingTable:
-    """A serving table kept as Parquet: an append root plus older tables read with it."""
+    """A serving table kept as Parquet: an append root plus older tables read with it.
+
+    The root is partitioned by publication day, so dashboard filters on
+    ``pubDate`` prune whole directories.
+    """
 
     root: str
     legacy: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ("pubDate",)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         out = None
@@ -62,4 +67,5 @@ class ParquetServingTable:
         return None if df is None else df.select("unique_id").where("unique_id IS NOT NULL")
 
     def append(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.root)
+        hinted = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        hinted.write.mode("append").partitionBy(*self.partition_by).parquet(self.root)
