@@ -230,3 +230,37 @@ def sentiment_by_language(news: DataFrame, feeds: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_distinct("unique_id").alias("stories")
     )
     return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("lang")))
+
+
+def source_sentiment_drift(news: DataFrame) -> DataFrame:
+    """Per source, week (Monday) and label: rows, the label's share of that week, and its change.
+
+    ``change`` is the share minus the same label's share in the source's
+    previous calendar week (0 when that week had rows but none of the
+    label), and NULL when the source had no rows that week.
+    """
+    labeled = news.where(F.col("pubDate").isNotNull()).select(
+        "source",
+        F.date_trunc("week", F.col("pubDate")).cast("date").alias("week"),
+        lower_label(F.col("sentiment")).alias("sentiment"),
+    )
+    counts = labeled.groupBy("source", "week", "sentiment").agg(F.count(F.lit(1)).alias("rows"))
+    weekly = counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("source", "week")))
+    weeks = counts.select("source", "week").distinct()
+    previous = weekly.select(
+        "source",
+        F.date_add("week", 7).alias("week"),
+        "sentiment",
+        F.col("share").alias("prev_share"),
+    )
+    had_rows = weeks.select("source", F.date_add("week", 7).alias("week"), F.lit(True).alias("prev_week"))
+    on_label = (weekly["source"] == previous["source"]) & (weekly["week"] == previous["week"]) & weekly[
+        "sentiment"
+    ].eqNullSafe(previous["sentiment"])
+    joined = (
+        weekly.join(previous, on_label, "left")
+        .select(weekly["*"], previous["prev_share"])
+        .join(had_rows, ["source", "week"], "left")
+    )
+    change = F.when(F.col("prev_week"), F.col("share") - F.coalesce(F.col("prev_share"), F.lit(0.0)))
+    return joined.select("source", "week", "sentiment", "rows", "share", change.alias("change"))

@@ -268,3 +268,25 @@ def malformed_tags(bronze: DataFrame) -> DataFrame:
         .groupBy("tags")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("source").alias("sources"))
     )
+
+
+def feed_freshness_by_hour(bronze: DataFrame, tz: str = DEFAULT_TZ, accuracy: int = 10_000) -> DataFrame:
+    """Per source and local hour of publication: stories, and approximate median and p90 landing delay.
+
+    The delay is minutes from publication to an id's first landing in
+    bronze; it shows when each feed publishes late, to tune poll times.
+    """
+    first = keep_first(
+        bronze.select("unique_id", "source", "published", load_instant(bronze, tz).alias("loaded")),
+        "unique_id",
+        ["loaded"],
+    )
+    pub = parse_published(nan_to_null(F.col("published")), tz)
+    delay = (F.unix_micros("loaded") - F.unix_micros("pub")) / F.lit(60_000_000.0)
+    rows = first.withColumn("pub", pub).where(F.col("pub").isNotNull())
+    q = F.percentile_approx(delay, [0.5, 0.9], accuracy)
+    return (
+        rows.groupBy("source", F.hour(F.convert_timezone(F.current_timezone(), F.lit(tz), F.col("pub").cast("timestamp_ntz"))).alias("hour"))
+        .agg(F.count(F.lit(1)).alias("stories"), q.alias("q"))
+        .select("source", "hour", "stories", F.col("q")[0].alias("median_delay_minutes"), F.col("q")[1].alias("p90_delay_minutes"))
+    )

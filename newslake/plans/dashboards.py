@@ -225,3 +225,23 @@ SELECT lang, sentiment, rows, stories, rows / sum(rows) OVER (PARTITION BY lang)
   SELECT f.lang, lower(trim(n.sentiment)) AS sentiment, count(*) AS rows, count(DISTINCT n.unique_id) AS stories
   FROM news_data n JOIN feeds f ON n.source = f.source GROUP BY 1, 2)
 """
+
+
+def source_sentiment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and week, each label's share and its change from the week before."""
+    return ops.source_sentiment_drift(read_table(spark, data_dir, "news_data"))
+
+
+SOURCE_SENTIMENT_DRIFT_SQL = """
+WITH c AS (
+  SELECT source, CAST(date_trunc('week', pubDate) AS DATE) AS week, lower(trim(sentiment)) AS sentiment,
+         count(*) AS rows
+  FROM news_data WHERE pubDate IS NOT NULL GROUP BY 1, 2, 3),
+w AS (SELECT *, rows / sum(rows) OVER (PARTITION BY source, week) AS share FROM c),
+weeks AS (SELECT DISTINCT source, week FROM c)
+SELECT a.source, a.week, a.sentiment, a.rows, a.share,
+       CASE WHEN p.week IS NOT NULL THEN a.share - coalesce(b.share, 0) END AS change
+FROM w a
+LEFT JOIN w b ON b.source = a.source AND b.week = a.week - 7 AND b.sentiment IS NOT DISTINCT FROM a.sentiment
+LEFT JOIN weeks p ON p.source = a.source AND p.week = a.week - 7
+"""

@@ -210,3 +210,8 @@ WHERE (""" + PUB_DATE_SQL + """) IS NULL GROUP BY published
 def malformed_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag texts in bronze that hold content but give no tag terms."""
     return ops.malformed_tags(read_table(spark, data_dir, "bronze_entries"))
+
+
+def feed_freshness_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and local publication hour, approximate median and p90 delay to landing."""
+    return ops.feed_freshness_by_hour(read_table(spark, data_dir, "bronze_entries"))

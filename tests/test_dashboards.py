@@ -49,3 +49,9 @@ def test_top_stories_limit_and_order(spark):
 def test_top_terms_ranks_are_dense(spark):
     rows = rows_of_spark(jobs.top_terms(spark, scale_dir("sf0.01")))
     assert [r[0][1] for r in rows] == list(range(1, len(rows) + 1))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_source_sentiment_drift(spark, scale):
+    data_dir = scale_dir(scale)
+    assert_same_rows(jobs.source_sentiment_drift(spark, data_dir), duck(data_dir), jobs.SOURCE_SENTIMENT_DRIFT_SQL)

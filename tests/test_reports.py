@@ -60,3 +60,33 @@ def test_malformed_tags_brute_force(spark, scale):
     want = sorted((t, n, len(sources[t])) for t, n in counts.items())
     got = sorted(tuple(r) for r in jobs.malformed_tags(spark, data_dir).collect())
     assert got == want
+
+
+def test_feed_freshness_within_rank_error(spark):
+    import math
+
+    data_dir = scale_dir("sf0.01")
+    con = duck(data_dir)
+    delays = {}
+    for source, hour, delay in con.execute(
+        f"""
+        WITH first AS (
+          SELECT unique_id, arg_min(source, CAST(load_date_time AS TIMESTAMP)) AS source,
+                 arg_min(published, CAST(load_date_time AS TIMESTAMP)) AS published,
+                 min(timezone('Asia/Kolkata', CAST(load_date_time AS TIMESTAMP))) AS loaded
+          FROM bronze_entries GROUP BY unique_id),
+        p AS (SELECT source, loaded, {jobs.PUB_DATE_SQL} AS pub FROM first)
+        SELECT source, hour(timezone('Asia/Kolkata', pub)), (epoch_us(loaded) - epoch_us(pub)) / 60000000.0
+        FROM p WHERE pub IS NOT NULL"""
+    ).fetchall():
+        delays.setdefault((source, hour), []).append(delay)
+    rows = jobs.feed_freshness_by_hour(spark, data_dir).collect()
+    assert {(r.source, r.hour) for r in rows} == set(delays)
+    for r in rows:
+        values = sorted(delays[(r.source, r.hour)])
+        assert r.stories == len(values)
+        for q, est in ((0.5, r.median_delay_minutes), (0.9, r.p90_delay_minutes)):
+            n = len(values)
+            lo = values[max(0, math.ceil((q - 0.01) * n) - 1)]
+            hi = values[min(n - 1, math.ceil((q + 0.01) * n) - 1)]
+            assert lo - 1e-9 <= est <= hi + 1e-9
