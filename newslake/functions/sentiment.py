@@ -181,6 +181,11 @@ class ModelScorer:
     batch_size: int = 64
 
     def __call__(self, text: Column) -> Column:
+        from newslake.session import ship_package
+
+        active = SparkSession.getActiveSession()
+        if active is not None:
+            ship_package(active)
         kind, where, batch_size = self.kind, self.where, self.batch_size
 
         @F.pandas_udf(RESULT_TYPE)

@@ -82,6 +82,9 @@ def fetch_feeds(
                 rows = list(pool.map(one, batch.itertuples(index=False)))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in FETCH_SCHEMA.split(", ")])
 
+    from newslake.session import ship_package
+
+    ship_package(feeds.sparkSession)
     host = F.regexp_extract(F.trim("url"), r"^[a-zA-Z]+://([^/]+)", 1)
     spread = feeds.select("source", "url")
     spread = spread.repartition(tasks or feeds.sparkSession.sparkContext.defaultParallelism, host)
