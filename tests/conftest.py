@@ -5,16 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-import sys
-from pathlib import Path
 
 import duckdb
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from newslake.session import build_session  # noqa: E402
-from newslake.sources.tables import TABLES, table_path  # noqa: E402
+from newslake.session import build_session
+from newslake.sources.tables import TABLES, table_path
 
 
 def data_root() -> str:

@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
 
 from newslake.functions.sentiment import LexiconScorer, ModelScorer
 from newslake.operators.entries import drop_raw_columns, flatten_entries, stringify_columns, tag_source

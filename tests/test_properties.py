@@ -26,10 +26,11 @@ element = st.one_of(
 tag_lists = st.one_of(st.lists(element, max_size=4), st.dictionaries(st.just("term"), text, max_size=1), value)
 
 
-@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(tag_lists, min_size=1, max_size=40))
 def test_tag_terms_match_python_rule(spark, values):
-    texts = [repr(v) for v in values] + ["nan", "No Tag", "[]", "[{'term': 'a'}"]
+    edge = [[{"term": "\\x41"}], [{"term": 'a\\"b'}], [{"term": "\U00011b0a\u200b\x07"}], [{"term": "it's \"x\""}]]
+    texts = [repr(v) for v in values + edge] + ["nan", "No Tag", "[]", "[{'term': 'a'}"]
     df = spark.createDataFrame([(t,) for t in texts], "tags string")
     got = [tuple(r) for r in df.select(tag_terms(F.col("tags")).alias("t")).select("t.*").collect()]
     want = [brute.tag_terms(t) for t in texts]
