@@ -26,7 +26,7 @@ CDATA_OPEN, CDATA_CLOSE = "<![CDATA[", "]]>"
 ITEM_SCHEMA = (
     "title string, "
     "link array<struct<_VALUE:string,_href:string,_rel:string>>, "
-    "description string, summary string, content string, "
+    "description string, summary string, "
     "pubDate string, published string, "
     "author struct<_VALUE:string,name:string>, `dc:creator` string, "
     "guid string, id string, "
@@ -132,7 +132,7 @@ def parse_items(items: DataFrame) -> DataFrame:
         "fetched_at",
         x["title"].alias("title"),
         _link(x["link"]).alias("link"),
-        F.coalesce(x["description"], x["summary"], x["content"]).alias("summary"),
+        F.coalesce(x["description"], x["summary"]).alias("summary"),
         F.coalesce(x["pubDate"], x["published"]).alias("published"),
         F.coalesce(x["author"]["_VALUE"], x["author"]["name"], x.getField("dc:creator")).alias("author"),
         F.coalesce(x["guid"], x["id"]).alias("id"),

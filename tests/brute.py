@@ -74,8 +74,6 @@ def parse_item(raw: str):
                 link = k.get("href")
                 break
         summary = t("summary")
-        if summary is None:
-            summary = t("content")
         published = t("published")
         a = first("author")
         author = None if a is None else _text(next((x for x in a if x.tag == "name"), None))

@@ -60,7 +60,7 @@ def test_made_up_items(spark):
     atom = (
         '<feed><entry><title type="html">At</title><link rel="self" href="h0"/><link href="h1"/>'
         '<author><name>Ann</name></author><category term="t1" scheme="s1" label="l1"/>'
-        "<content>body</content><id>i1</id><published>2024-01-01T00:00:00Z</published></entry></feed>"
+        "<summary>body</summary><id>i1</id><published>2024-01-01T00:00:00Z</published></entry></feed>"
     )
     polls = spark.createDataFrame(
         [(1, "wire", None, 200, bytearray(rss.encode())), (2, "wire", None, 200, bytearray(("\ufeff" + atom).encode())),

@@ -78,3 +78,34 @@ def test_crash_between_stages_heals(spark, tmp_path):
         assert held == layer.ids(spark).distinct().count()
     gold_ids = lake.gold.read(spark).select("unique_id")
     assert lake.silver.read(spark).select("unique_id").subtract(gold_ids).isEmpty()
+
+
+instants = st.datetimes(min_value=dt.datetime(2000, 1, 1), max_value=dt.datetime(2035, 12, 31)).map(
+    lambda d: d.replace(microsecond=0)
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(instants, min_size=1, max_size=25))
+def test_publication_formats_round_trip(spark, moments):
+    from newslake.functions.dates import parse_published
+
+    ist = dt.timezone(dt.timedelta(hours=5, minutes=30))
+    rows = []
+    for utc in moments:
+        aware = utc.replace(tzinfo=dt.timezone.utc)
+        local = aware.astimezone(ist)
+        rows += [
+            (local.strftime("%a, %d %b %Y %H:%M:%S +0530"), utc),
+            (local.strftime("%a, %d %b %Y %H:%M:%S IST"), utc),
+            (local.strftime("%a, %d %b %Y %H:%M:%S +05:30"), utc),
+            (aware.strftime("%a, %d %b %Y %H:%M:%S GMT"), utc),
+            (aware.strftime("%d %b %Y %H:%M:%S UTC"), utc),
+            (local.strftime("%Y-%m-%dT%H:%M:%S+05:30"), utc),
+            (aware.strftime("%Y-%m-%dT%H:%M:%SZ"), utc),
+            (local.strftime("%Y-%m-%d %H:%M:%S"), utc),
+            (local.strftime("%A, %B %d, %Y %H:%M +0530"), utc.replace(second=0)),
+        ]
+    df = spark.createDataFrame([(t,) for t, _ in rows], "published string")
+    got = [r[0] for r in df.select(parse_published(F.col("published"))).collect()]
+    assert got == [u for _, u in rows]
