@@ -33,6 +33,11 @@ def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+# Below this many files a layer root is anti-joined in one pass; above it, the
+# pending partitions are found first so the rest of the history is never read.
+PRUNE_MIN_FILES = 2000
+
+
 @dataclass(frozen=True)
 class Layer:
     """An append root partitioned by ``partition_by``, plus older tables read with it."""
@@ -66,11 +71,12 @@ class Layer:
     ) -> DataFrame | None:
         """Rows of the layer whose ``key`` is not among ``target_ids``.
 
-        For the partitioned root, the pending keys are first found from the
-        key and partition columns alone (a narrow columnar scan); only the
-        partitions that hold pending keys are then read in full.  The list of
-        such partition values is bounded by the number of partitions (days),
-        so it is collected.  Older, unpartitioned tables are read whole.
+        For a large partitioned root (``PRUNE_MIN_FILES`` files or more), the
+        pending keys are first found from the key and partition columns alone
+        (a narrow columnar scan); only the partitions that hold pending keys
+        are then read in full.  The list of such partition values is bounded
+        by the number of partitions (days), so it is collected.  Small roots
+        and older, unpartitioned tables are anti-joined in one pass.
         """
         from pyspark.sql import functions as F
 
@@ -79,7 +85,7 @@ class Layer:
         out = None
         for df in self.parts(spark):
             prune = self.partition_by[0] if self.partition_by and self.partition_by[0] in df.columns else None
-            if prune is not None and target_ids is not None:
+            if prune is not None and target_ids is not None and len(df.inputFiles()) >= PRUNE_MIN_FILES:
                 waiting = new_rows_only(df.select(key, prune), target_ids, key)
                 values = [row[0] for row in waiting.select(prune).distinct().collect()]
                 if not values:
