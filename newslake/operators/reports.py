@@ -290,3 +290,44 @@ def feed_freshness_by_hour(bronze: DataFrame, tz: str = DEFAULT_TZ, accuracy: in
         .agg(F.count(F.lit(1)).alias("stories"), q.alias("q"))
         .select("source", "hour", "stories", F.col("q")[0].alias("median_delay_minutes"), F.col("q")[1].alias("p90_delay_minutes"))
     )
+
+
+def republished_stories(bronze: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Links that reappear in one source under two or more headlines, each stored as a new story."""
+    link = F.col("link")
+    rows = bronze.where(link.isNotNull() & ~link.isin("", "nan"))
+    return (
+        rows.select("source", "link", "title", "unique_id", load_instant(bronze, tz).alias("loaded"))
+        .groupBy("source", "link")
+        .agg(
+            F.count_distinct("title").alias("titles"),
+            F.count_distinct("unique_id").alias("ids"),
+            F.min("loaded").alias("first_load"),
+            F.max("loaded").alias("last_load"),
+        )
+        .where(F.col("titles") >= 2)
+    )
+
+
+def poll_schedule_adherence(
+    polls: DataFrame, tz: str = DEFAULT_TZ, first_slot: str = "10:00", last_slot: str = "22:30", grace_minutes: int = 5
+) -> DataFrame:
+    """Per feed: distinct polls, those started within ``grace_minutes`` of a half-hour slot, and the share.
+
+    Slots are every 30 minutes from ``first_slot`` to ``last_slot`` on the
+    clock of ``tz``.
+    """
+    wall = F.convert_timezone(F.current_timezone(), F.lit(tz), F.col("fetched_at").cast("timestamp_ntz"))
+    minute_of_day = F.hour(wall) * 60 + F.minute(wall)
+    first = int(first_slot[:2]) * 60 + int(first_slot[3:])
+    last = int(last_slot[:2]) * 60 + int(last_slot[3:])
+    on_time = (
+        minute_of_day.between(first, last + grace_minutes - 1)
+        & ((minute_of_day - first) % 30 < grace_minutes)
+    )
+    return (
+        distinct_polls(polls)
+        .groupBy("source")
+        .agg(F.count(F.lit(1)).alias("polls"), F.count(F.when(on_time, 1)).alias("on_schedule"))
+        .withColumn("share", F.col("on_schedule") / F.col("polls"))
+    )

@@ -215,3 +215,33 @@ def malformed_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_freshness_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and local publication hour, approximate median and p90 delay to landing."""
     return ops.feed_freshness_by_hour(read_table(spark, data_dir, "bronze_entries"))
+
+
+def republished_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that reappear in one source under two or more headlines."""
+    return ops.republished_stories(read_table(spark, data_dir, "bronze_entries"))
+
+
+REPUBLISHED_STORIES_SQL = """
+SELECT source, link, count(DISTINCT title) AS titles, count(DISTINCT unique_id) AS ids,
+       min(timezone('Asia/Kolkata', CAST(load_date_time AS TIMESTAMP))) AS first_load,
+       max(timezone('Asia/Kolkata', CAST(load_date_time AS TIMESTAMP))) AS last_load
+FROM bronze_entries WHERE link IS NOT NULL AND link NOT IN ('', 'nan')
+GROUP BY source, link HAVING count(DISTINCT title) >= 2
+"""
+
+
+def poll_schedule_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, the share of polls started within five minutes of a scheduled half-hour slot."""
+    return ops.poll_schedule_adherence(read_table(spark, data_dir, "feed_polls"))
+
+
+POLL_SCHEDULE_ADHERENCE_SQL = """
+WITH p AS (
+  SELECT DISTINCT poll_id, source, timezone('Asia/Kolkata', fetched_at) AS wall FROM feed_polls),
+m AS (SELECT source, hour(wall) * 60 + minute(wall) AS mod FROM p)
+SELECT source, count(*) AS polls,
+       count(*) FILTER (WHERE mod BETWEEN 600 AND 1354 AND (mod - 600) % 30 < 5) AS on_schedule,
+       on_schedule / polls AS share
+FROM m GROUP BY source
+"""

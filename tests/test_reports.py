@@ -22,6 +22,8 @@ CASES = [
     (jobs.load_run_metrics, jobs.LOAD_RUN_METRICS_SQL),
     (jobs.late_entries, jobs.LATE_ENTRIES_SQL),
     (jobs.unparseable_dates, jobs.UNPARSEABLE_DATES_SQL),
+    (jobs.republished_stories, jobs.REPUBLISHED_STORIES_SQL),
+    (jobs.poll_schedule_adherence, jobs.POLL_SCHEDULE_ADHERENCE_SQL),
 ]
 
 
