@@ -50,10 +50,11 @@ def stream_sentiment_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landed(spark: SparkSession, data_dir: str, label: str):
     root = new_run_folder(spark, label)
-    landing.start_item_landing(spark, _polls(spark, data_dir), root, f"{root}/_checkpoint").awaitTermination()
+    landing.start_item_landing(spark, _polls(spark, data_dir), f"{root}/landed", f"{root}/_checkpoint").awaitTermination()
     bronze = read_parquet_if_exists(spark, table_path(data_dir, "bronze_entries"))
     bronze_ids = None if bronze is None else bronze.select("unique_id")
-    return spark.read.parquet(f"{root}/polls"), spark.read.parquet(f"{root}/items"), bronze_ids
+    landed = spark.read.parquet(f"{root}/landed")
+    return landing.landed_polls(landed), landing.landed_items(landed), bronze_ids
 
 
 def stream_first_sightings_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,23 +20,25 @@ from newslake.sources.layers import read_parquet_if_exists
 def start_item_landing(
     spark: SparkSession, polls: DataFrame, landing_root: str, checkpoint: str, available_now: bool = True
 ):
-    """Append every new successful poll to ``<landing_root>/polls`` and its parsed items to ``/items``.
+    """Append every new successful poll and its parsed items to ``landing_root`` in one write.
 
-    A poll already landed (a copy, or a batch replayed after a restart) is
-    skipped by an anti join on ``poll_id``, so replays add nothing.
+    Each poll contributes one marker row (``entry_pos = -1``, no id), so polls
+    without items are kept, and one row per well-formed item.  Writing both
+    in a single job keeps a batch all-or-nothing; a poll already landed (a
+    copy, or a batch replayed after a restart) is skipped by an anti join on
+    ``poll_id``.
     """
 
     def land(batch: DataFrame, epoch: int) -> None:
-        landed = read_parquet_if_exists(spark, f"{landing_root}/polls")
+        landed = read_parquet_if_exists(spark, landing_root)
         ok = batch.where(F.col("body").isNotNull() & F.col("http_status").between(200, 299))
-        ok = ok.dropDuplicates(["poll_id"])
         fresh = new_rows_only(ok, None if landed is None else landed.select("poll_id"), key="poll_id")
-        fresh = fresh.persist()
-        fresh.select("poll_id", "source", "fetched_at").write.mode("append").parquet(f"{landing_root}/polls")
         parsed = feed_parser.entries(feed_parser.parse_items(feed_parser.split_items(fresh)))
         items = parsed.select("poll_id", "entry_pos", "source", "fetched_at", "unique_id")
-        items.write.mode("append").parquet(f"{landing_root}/items")
-        fresh.unpersist()
+        markers = fresh.select(
+            "poll_id", F.lit(-1).alias("entry_pos"), "source", "fetched_at", F.lit(None).cast("string").alias("unique_id")
+        ).distinct()
+        markers.unionByName(items).write.mode("append").parquet(landing_root)
 
     writer = polls.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     if available_now:
@@ -44,6 +46,16 @@ def start_item_landing(
     return writer.start()
 
 
+def landed_polls(landed: DataFrame) -> DataFrame:
+    """One row per landed poll."""
+    return landed.where(F.col("entry_pos") < 0).select("poll_id", "source", "fetched_at")
+
+
+def landed_items(landed: DataFrame) -> DataFrame:
+    """One row per landed well-formed item."""
+    return landed.where(F.col("entry_pos") >= 0)
+
+
 def first_sightings(items: DataFrame, bronze_ids: DataFrame | None) -> DataFrame:
     """Each id's first sighting over all landed items, ids already in bronze left out."""
     first = items.withColumn(

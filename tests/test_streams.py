@@ -57,3 +57,18 @@ def test_first_sightings_and_yield_sum_to_bronze_load(spark):
         "SELECT count(DISTINCT poll_id) FROM feed_polls WHERE body IS NOT NULL AND http_status BETWEEN 200 AND 299"
     ).fetchone()[0]
     assert yields.count() == polls
+
+
+def test_item_landing_replay_adds_nothing(spark, tmp_path):
+    from newslake.streaming import landing
+
+    data_dir = scale_dir("sf0.01")
+    out = str(tmp_path / "landed")
+    for checkpoint in ("ck1", "ck2"):
+        stream = poll_stream(spark, data_dir, glob="feed_polls.parquet")
+        landing.start_item_landing(spark, stream, out, str(tmp_path / checkpoint)).awaitTermination()
+    landed = spark.read.parquet(out)
+    assert landed.groupBy("poll_id", "entry_pos").count().where("count > 1").isEmpty()
+    assert landing.landed_polls(landed).count() == duck(data_dir).execute(
+        "SELECT count(DISTINCT poll_id) FROM feed_polls WHERE body IS NOT NULL AND http_status BETWEEN 200 AND 299"
+    ).fetchone()[0]
