@@ -139,6 +139,7 @@ def top_terms(news: DataFrame, as_of: DateLike, k: int = 20, days: int = 7) -> D
         F.count(F.lit(1)).alias("mentions")
     )
     top = counts.orderBy(F.desc("mentions"), F.asc("term")).limit(k)
+    # The ranking window sees only the k rows left after the top-k.
     rank = F.row_number().over(Window.orderBy(F.desc("mentions"), F.asc("term")))
     return top.select(rank.alias("rank"), "term", "mentions")
 
