@@ -1,4 +1,4 @@
-"""Dashboard jobs over the serving table, with reference SQL for each.
+"""Dashboard jobs over the serving table, each with DuckDB SQL stating its answer.
 
 The ``*_SQL`` constants state each answer in DuckDB SQL over the same tables
 registered as views by name; tests compare the Spark jobs with them.

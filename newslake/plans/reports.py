@@ -1,4 +1,4 @@
-"""Data-quality and operations report jobs, with reference SQL where it can state the answer."""
+"""Data-quality and operations report jobs, with DuckDB SQL stating the answer where SQL can."""
 
 from __future__ import annotations
 

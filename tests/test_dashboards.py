@@ -1,4 +1,4 @@
-"""Dashboard jobs agree with their reference SQL on the sample tables."""
+"""Dashboard jobs agree with the SQL that states their answers on the sample tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Report jobs agree with reference SQL, or with a brute-force Python rule."""
+"""Report jobs agree with SQL stating their answers, or with a brute-force Python rule."""
 
 import ast
 import collections
