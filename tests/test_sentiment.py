@@ -42,3 +42,36 @@ def test_jobs_keep_rows(spark, scale):
     agreement = {r.source: r for r in jobs.sentiment_agreement(spark, data_dir).collect()}
     assert {s: r.rows for s, r in agreement.items()} == rows
     assert all(0 <= r.share <= 1 for r in agreement.values())
+
+
+def test_onnx_adapter_softmax_and_labels():
+    import numpy as np
+    from tokenizers import Tokenizer
+    from tokenizers.models import WordLevel
+    from tokenizers.pre_tokenizers import Whitespace
+
+    # A vocabulary and a classifier session made up for the test.
+    tok = Tokenizer(WordLevel({"[UNK]": 0, "[PAD]": 1, "up": 2, "down": 3}, unk_token="[UNK]"))
+    tok.pre_tokenizer = Whitespace()
+    tok.enable_padding(pad_id=1, pad_token="[PAD]")
+
+    class Input:
+        def __init__(self, name):
+            self.name = name
+
+    class Session:
+        def get_inputs(self):
+            return [Input("input_ids"), Input("attention_mask")]
+
+        def run(self, outputs, feed):
+            ids = feed["input_ids"]
+            up = (ids == 2).sum(axis=1)
+            down = (ids == 3).sum(axis=1)
+            return [np.stack([np.zeros(len(ids)), up * 2.0, down * 2.0], axis=1)]
+
+    model = S.OnnxToneModel.__new__(S.OnnxToneModel)
+    model.session, model.tokenizer, model.inputs = Session(), tok, {"input_ids", "attention_mask"}
+    labels, scores = model.predict(["up up", "down", "flat"])
+    assert labels == ["positive", "negative", "neutral"]
+    assert scores[2] == pytest.approx(1 / 3)
+    assert scores[0] == pytest.approx(np.exp(4) / (2 + np.exp(4)))
