@@ -68,7 +68,8 @@ def first_sightings(items: DataFrame, bronze_ids: DataFrame | None) -> DataFrame
 def first_sightings_hourly(items: DataFrame, bronze_ids: DataFrame | None) -> DataFrame:
     """Brand-new ids per source and UTC hour of first sighting."""
     first = first_sightings(items, bronze_ids)
-    return first.groupBy("source", F.date_trunc("hour", "fetched_at").alias("window_start")).agg(
+    # ``window`` floors to the UTC hour whatever the session's zone (``date_trunc`` would not).
+    return first.groupBy("source", F.window("fetched_at", "1 hour").start.alias("window_start")).agg(
         F.count_distinct("unique_id").alias("new_ids")
     )
 

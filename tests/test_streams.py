@@ -72,3 +72,20 @@ def test_item_landing_replay_adds_nothing(spark, tmp_path):
     assert landing.landed_polls(landed).count() == duck(data_dir).execute(
         "SELECT count(DISTINCT poll_id) FROM feed_polls WHERE body IS NOT NULL AND http_status BETWEEN 200 AND 299"
     ).fetchone()[0]
+
+
+def test_hourly_windows_do_not_depend_on_session_zone(spark):
+    from newslake.streaming import landing
+
+    # Sightings made up for the test, half an hour apart around a UTC hour.
+    items = spark.createDataFrame(
+        [(1, 0, "wire", "2024-01-01 10:10:00", "a"), (2, 0, "wire", "2024-01-01 10:40:00", "b")],
+        "poll_id bigint, entry_pos int, source string, fetched_at string, unique_id string",
+    ).withColumn("fetched_at", F.to_timestamp("fetched_at"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        rows = landing.first_sightings_hourly(items, None).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [(r.window_start, r.new_ids) for r in rows] == [(rows[0].window_start, 2)]
