@@ -6,7 +6,7 @@ that label.  NULL text gives NULL outputs.
 
 * :class:`ModelScorer` runs a tone classifier in an iterator pandas UDF: the
   model loads once per Python worker, Arrow batches are cut into model-sized
-  batches, and texts are cut to the model's input limit.  Backends are an
+  batches, and the tokenizer cuts each text to the model's token limit.  Backends are an
   ONNX export of the classifier (``onnxruntime`` + ``tokenizers``) or the
   ``transformers`` pipeline, both imported lazily on executors.
 * :class:`LexiconScorer` is a word-count rule built from column expressions.
@@ -77,9 +77,10 @@ STAND_IN_NEGATIVE = (
 
 
 class ToneModel:
-    """A classifier from a list of texts to (labels, confidences)."""
+    """A classifier from a list of texts to (labels, confidences).
 
-    max_chars = 2000
+    Models truncate their own input to their token limit; texts reach them whole.
+    """
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         raise NotImplementedError
@@ -117,8 +118,6 @@ class OnnxToneModel(ToneModel):
 class LexiconToneModel(ToneModel):
     """The :class:`LexiconScorer` rule as a Python model, for running the UDF path without weights."""
 
-    max_chars = 1_000_000
-
     def __init__(self, positive: Sequence[str], negative: Sequence[str], prior: float = 3.0):
         import re
 
@@ -197,7 +196,7 @@ class ModelScorer:
                 present = texts.notna().to_numpy().nonzero()[0]
                 for start in range(0, len(present), batch_size):
                     rows = present[start : start + batch_size]
-                    chunk = [str(texts.iloc[r])[: model.max_chars] for r in rows]
+                    chunk = [str(texts.iloc[r]) for r in rows]
                     got_labels, got_scores = model.predict(chunk)
                     labels.iloc[rows] = [lab.strip().lower() for lab in got_labels]
                     scores.iloc[rows] = got_scores
