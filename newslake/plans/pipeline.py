@@ -61,6 +61,12 @@ class Lake:
     def staging(self, label: str) -> str:
         return f"{self.work}/{label}-{uuid.uuid4().hex[:12]}"
 
+    def drop_staging(self, spark: SparkSession) -> None:
+        """Delete the staged batches this lake object wrote under its working folder."""
+        from newslake.sources.layers import delete_path
+
+        delete_path(spark, self.work)
+
 
 def _run_instant(run_ts: str | None):
     """The run's instant: a fixed ``run_ts`` text, or the current time when ``None``."""

@@ -21,6 +21,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Recursively delete ``path``; only for folders the caller made in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """Read ``path``, or ``None`` when nothing has been written there yet."""
     if not path_exists(spark, path):

@@ -13,6 +13,9 @@ and serving each read their whole upstream layer.
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,7 +42,10 @@ def start_news_stream(
     """
 
     def run_batch(batch: DataFrame, epoch: int) -> None:
-        cycle(spark, batch, lake, run_ts=None, scorer=scorer, tz=tz)
+        # Each micro-batch stages under a working folder of its own and removes it once appended.
+        own = replace(lake, work=f"{lake.work}/batch-{epoch}-{uuid.uuid4().hex[:8]}")
+        cycle(spark, batch, own, run_ts=None, scorer=scorer, tz=tz)
+        own.drop_staging(spark)
 
     writer = polls.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     if available_now:
