@@ -24,7 +24,7 @@ from newslake.functions.text import analysis_text, nulls_for_nan
 from newslake.operators.incremental import keep_first, new_rows_only
 from newslake.session import new_run_folder
 from newslake.sources import feed_parser
-from newslake.sources.layers import Layer, conform, stage
+from newslake.sources.layers import Layer, conform, stage_counted
 from newslake.sources.serving import ParquetServingTable
 from newslake.sources.tables import read_table, table_path
 
@@ -175,15 +175,15 @@ def bronze_stage(spark: SparkSession, polls: DataFrame, lake: Lake, tz: str = DE
     Items that are not well-formed XML go to the quarantine with their poll
     and position.
     """
-    parsed = stage(spark, feed_parser.parse_items(feed_parser.split_items(polls)), lake.staging("parsed"))
-    corrupt = feed_parser.corrupt_items(parsed)
-    if not corrupt.isEmpty():
-        corrupt.write.mode("append").parquet(lake.quarantine)
+    items = feed_parser.parse_items(feed_parser.split_items(polls))
+    parsed, seen = stage_counted(spark, items, lake.staging("parsed"), corrupt=F.col("corrupt"))
+    if seen["corrupt"]:
+        feed_parser.corrupt_items(parsed).write.mode("append").parquet(lake.quarantine)
     entries = feed_parser.entries(parsed)
-    new = new_rows_only(entries, lake.bronze.ids(spark), batch_keys=entries.count())
+    new = new_rows_only(entries, lake.bronze.ids(spark), batch_keys=seen["rows"] - seen["corrupt"])
     first = keep_first(new, "unique_id", ["fetched_at", "poll_id", "entry_pos"])
-    batch = stage(spark, to_bronze(first, tz), lake.staging("bronze"))
-    appended = batch.count()
+    batch, seen = stage_counted(spark, to_bronze(first, tz), lake.staging("bronze"))
+    appended = seen["rows"]
     if appended:
         lake.bronze.append(batch)
     return StageResult("bronze", batch, appended)
@@ -198,8 +198,8 @@ def silver_stage(spark: SparkSession, lake: Lake, run_ts: str = RUN_TS, tz: str
     if new is None:
         return StageResult("silver", None, 0)
     first = keep_first(new, "unique_id", ["load_date_time"])
-    batch = stage(spark, to_silver(first, run_ts, tz), lake.staging("silver"))
-    appended = batch.count()
+    batch, seen = stage_counted(spark, to_silver(first, run_ts, tz), lake.staging("silver"))
+    appended = seen["rows"]
     if appended:
         lake.silver.append(batch)
     return StageResult("silver", batch, appended)
@@ -214,8 +214,8 @@ def gold_stage(
         return StageResult("gold", None, 0)
     first = keep_first(new, "unique_id", ["load_date_time"])
     scorer = scorer or default_scorer(spark)
-    batch = stage(spark, to_gold(first, run_ts, scorer, tz), lake.staging("gold"))
-    appended = batch.count()
+    batch, seen = stage_counted(spark, to_gold(first, run_ts, scorer, tz), lake.staging("gold"))
+    appended = seen["rows"]
     if appended:
         lake.gold.append(batch)
     return StageResult("gold", batch, appended)
@@ -227,8 +227,8 @@ def publish_stage(spark: SparkSession, lake: Lake, tz: str = DEFAULT_TZ) -> Stag
     if new is None:
         return StageResult("serving", None, 0)
     rows = to_serving(new, tz)
-    batch = stage(spark, rows, lake.staging("serving"))
-    appended = batch.count()
+    batch, seen = stage_counted(spark, rows, lake.staging("serving"))
+    appended = seen["rows"]
     if appended:
         lake.serving.append(batch)
     return StageResult("serving", batch, appended)

@@ -123,6 +123,21 @@ def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stage_counted(spark: SparkSession, df: DataFrame, path: str, **counts) -> tuple[DataFrame, dict]:
+    """:func:`stage`, also returning named counts observed while writing (no extra job).
+
+    ``counts`` maps a name to a boolean column; each count is the number of
+    rows where it holds.  ``rows`` (all rows) is always included.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    seen = Observation()
+    metrics = [F.count(F.lit(1)).alias("rows")] + [F.count(F.when(c, 1)).alias(n) for n, c in counts.items()]
+    df.observe(seen, *metrics).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), seen.get
+
+
 def conform(df: DataFrame, schema: Sequence[tuple[str, str]], casts: dict[str, Callable] | None = None) -> DataFrame:
     """Select ``schema``'s columns in order; absent ones become typed NULLs.
 
