@@ -185,7 +185,7 @@ def bronze_stage(spark: SparkSession, polls: DataFrame, lake: Lake, tz: str = DE
     batch, seen = stage_counted(spark, to_bronze(first, tz), lake.staging("bronze"))
     appended = seen["rows"]
     if appended:
-        lake.bronze.append(batch)
+        lake.bronze.append(batch, appended)
     return StageResult("bronze", batch, appended)
 
 
@@ -201,7 +201,7 @@ def silver_stage(spark: SparkSession, lake: Lake, run_ts: str = RUN_TS, tz: str
     batch, seen = stage_counted(spark, to_silver(first, run_ts, tz), lake.staging("silver"))
     appended = seen["rows"]
     if appended:
-        lake.silver.append(batch)
+        lake.silver.append(batch, appended)
     return StageResult("silver", batch, appended)
 
 
@@ -217,7 +217,7 @@ def gold_stage(
     batch, seen = stage_counted(spark, to_gold(first, run_ts, scorer, tz), lake.staging("gold"))
     appended = seen["rows"]
     if appended:
-        lake.gold.append(batch)
+        lake.gold.append(batch, appended)
     return StageResult("gold", batch, appended)
 
 
@@ -230,7 +230,7 @@ def publish_stage(spark: SparkSession, lake: Lake, tz: str = DEFAULT_TZ) -> Stag
     batch, seen = stage_counted(spark, rows, lake.staging("serving"))
     appended = seen["rows"]
     if appended:
-        lake.serving.append(batch)
+        lake.serving.append(batch, appended)
     return StageResult("serving", batch, appended)
 
 

@@ -40,6 +40,19 @@ def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+# Batches up to this many rows are spread over the cluster's parallelism when appended.
+SMALL_BATCH_ROWS = 1_000_000
+
+
+def partition_for_write(batch: DataFrame, partition_by: Sequence[str], rows: int | None = None) -> DataFrame:
+    """Arrange ``batch`` so each task writes whole partition directories, in parallel."""
+    if not partition_by:
+        return batch
+    if rows is not None and rows <= SMALL_BATCH_ROWS:
+        return batch.repartition(batch.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    return batch.hint("rebalance", *partition_by)
+
+
 # Below this many files a layer root is anti-joined in one pass; above it, the
 # pending partitions are found first so the rest of the history is never read.
 PRUNE_MIN_FILES = 2000
@@ -102,14 +115,19 @@ class Layer:
             out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
         return out
 
-    def append(self, batch: DataFrame) -> None:
+    def append(self, batch: DataFrame, rows: int | None = None) -> None:
         """Append ``batch`` under the root, one directory per partition value.
 
-        A ``rebalance`` hint on the partition columns lets adaptive execution
-        size the files evenly instead of writing one file per task and value.
+        A batch known to be small (``rows`` up to ``SMALL_BATCH_ROWS``) is
+        hash-partitioned on the partition columns over the cluster's
+        parallelism, so its many small directories are written by parallel
+        tasks, one file each.  Larger or uncounted batches carry a
+        ``rebalance`` hint: adaptive execution sizes the files evenly and
+        splits a hot partition value (say one source holding a third of the
+        rows) over several tasks.
         """
-        hinted = batch.hint("rebalance", *self.partition_by) if self.partition_by else batch
-        hinted.write.mode("append").partitionBy(*self.partition_by).parquet(self.root)
+        writer = partition_for_write(batch, self.partition_by, rows)
+        writer.write.mode("append").partitionBy(*self.partition_by).parquet(self.root)
 
 
 def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newslake.sources.layers import read_parquet_if_exists
+from newslake.sources.layers import partition_for_write, read_parquet_if_exists
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class JdbcServingTable:
         df = self.read(spark)
         return None if df is None else df.select("unique_id").where("unique_id IS NOT NULL")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, count: int | None = None) -> None:
         (
             rows.write.mode("append")
             .option("createTableColumnTypes", "unique_id VARCHAR(64)")
@@ -66,6 +66,6 @@ class ParquetServingTable:
         df = self.read(spark)
         return None if df is None else df.select("unique_id").where("unique_id IS NOT NULL")
 
-    def append(self, rows: DataFrame) -> None:
-        hinted = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        hinted.write.mode("append").partitionBy(*self.partition_by).parquet(self.root)
+    def append(self, rows: DataFrame, count: int | None = None) -> None:
+        writer = partition_for_write(rows, self.partition_by, count)
+        writer.write.mode("append").partitionBy(*self.partition_by).parquet(self.root)
