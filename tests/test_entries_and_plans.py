@@ -58,3 +58,11 @@ def test_dashboard_scan_is_pruned_and_filtered(spark):
     plan = plan_text(dashboards.headlines_per_source(spark, scale_dir("sf0.01")))
     assert "PushedFilters: [IsNotNull(pubDate), GreaterThanOrEqual(pubDate,2024-02-01)" in plan
     assert "ReadSchema: struct<unique_id:string,source:string,pubDate:date>" in plan
+
+
+def test_command_line_runs_a_job(spark, tmp_path, capsys):
+    from newslake.__main__ import main
+
+    out = str(tmp_path / "result")
+    main(["job", "daily_headline_trend", "--data", scale_dir("sf0.01"), "--out", out])
+    assert spark.read.parquet(out).count() > 0
