@@ -67,16 +67,23 @@ def layer_reconciliation(layers: dict[str, DataFrame]) -> DataFrame:
 
 
 def row_fingerprint(df: DataFrame) -> Column:
-    """128-bit fingerprint of a whole row; NULLs compare equal, field order matters."""
-    whole = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-    return F.md5(F.to_json(whole, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}))
+    """Fingerprint of a whole row: two independent hashes of all columns and the NULL pattern.
+
+    Hash functions skip NULLs, so the NULL pattern is part of the print;
+    rows are only ever compared with other copies of the same id, where a
+    96-bit collision is out of reach.  Hashing stays in generated code, with
+    no per-row text building.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    nulls = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    return F.struct(F.xxhash64(*cols).alias("h64"), F.hash(*cols).alias("h32"), nulls.alias("nulls"))
 
 
 def duplicate_ids(layer: str, df: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Ids stored more than once in one layer, with copies and distinct variants.
 
     Variants are counted through a row fingerprint so the shuffle carries an
-    id, a hash and a time per row instead of whole rows.
+    id, a fingerprint and a time per row instead of whole rows.
     """
     return (
         df.select("unique_id", row_fingerprint(df).alias("fp"), load_instant(df, tz).alias("loaded"))
