@@ -32,11 +32,14 @@ def rescore(gold: DataFrame, scorer) -> DataFrame:
     return fresh.withColumn("changed", changed)
 
 
-def rescore_gold(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
-    """Re-score all of gold, write it as a new gold version, and return the new scores."""
+def rescore_gold(spark: SparkSession, data_dir: str, scorer=None, table: str | None = None) -> DataFrame:
+    """Re-score all of gold, write it as a new gold version, and return the new scores.
+
+    With a catalog ``table``, the table is pointed at the new version once it is complete.
+    """
     gold = conform_gold(read_table(spark, data_dir, "gold_entries"))
     fresh = rescore(gold, scorer or default_scorer(spark))
-    path = write_version(spark, fresh, "rescore-gold", ("transform_date",))
+    path = write_version(spark, fresh, "rescore-gold", ("transform_date",), table=table)
     return spark.read.parquet(path).select(
         "unique_id", "source", "text_for_analysis", "sentiment", "score", "changed"
     )
