@@ -19,16 +19,28 @@ from newslake.sources.layers import stage
 from newslake.sources.tables import read_table
 
 
-def fetch_feeds(spark: SparkSession, data_dir: str, timeout: float = 10.0, attempts: int = 3) -> DataFrame:
-    """Fetch every active registered feed once; lands and returns one poll row per feed."""
-    feeds = read_table(spark, data_dir, "feeds").where(F.col("active"))
+def fetch_feeds(
+    spark: SparkSession, data_dir: str, timeout: float = 10.0, attempts: int = 3, only_active: bool = False
+) -> DataFrame:
+    """Fetch every registered feed once; lands and returns one poll row per feed."""
+    feeds = read_table(spark, data_dir, "feeds")
+    if only_active:
+        feeds = feeds.where(F.col("active"))
     polls = fetch_registry(feeds, timeout=timeout, attempts=attempts)
     return stage(spark, polls, new_run_folder(spark, "fetch-feeds"))
 
 
-def ingest_once(spark: SparkSession, feeds: DataFrame, lake: Lake, landing: str, scorer=None) -> DataFrame:
-    """One scheduled run: fetch, land the polls under ``landing``, then run every stage."""
-    polls = stage(spark, fetch_registry(feeds.where(F.col("active"))), landing)
+def ingest_once(
+    spark: SparkSession, feeds: DataFrame, lake: Lake, landing: str | None = None, scorer=None
+) -> DataFrame:
+    """One scheduled run: fetch the active feeds, stage the polls, then run every stage.
+
+    With ``landing``, the run's polls are also appended there, where the
+    news stream and later reruns can read them.
+    """
+    polls = stage(spark, fetch_registry(feeds.where(F.col("active"))), lake.staging("polls"))
+    if landing:
+        polls.write.mode("append").parquet(landing)
     results = cycle(spark, polls, lake, run_ts=None, scorer=scorer)
     return counts_frame(spark, [(r.layer, r.appended) for r in results], "layer string, rows_appended bigint")
 
