@@ -55,3 +55,33 @@ def test_registry_fetch_on_executors(spark, tmp_path):
     rows = {r.source: r for r in fetch.fetch_feeds(feeds, timeout=1, attempts=2, backoff=(0,)).collect()}
     assert rows["good"].body == good.read_bytes() and rows["good"].error is None
     assert rows["missing"].body is None and rows["missing"].attempts == 2 and rows["missing"].error
+
+
+def test_ingest_once_end_to_end(spark, tmp_path):
+    from newslake.functions.sentiment import LexiconScorer
+    from newslake.plans import ingest, pipeline
+
+    # Two feeds made up for the test, served from files, and one unreachable feed.
+    rss = tmp_path / "rss.xml"
+    rss.write_text(
+        "<rss><channel><item><title>Rates rise</title><description>good week</description>"
+        "<pubDate>Mon, 01 Jan 2024 10:00:00 +0530</pubDate><category>Markets</category></item>"
+        "<item><title>Bad & worse</title></item></channel></rss>"
+    )
+    atom = tmp_path / "atom.xml"
+    atom.write_text('<feed><entry><title>Vote count</title><link href="https://x/1"/></entry></feed>')
+    feeds = spark.createDataFrame(
+        [("wire_a", rss.as_uri(), True), ("wire_b", atom.as_uri(), True), ("gone", (tmp_path / "no.xml").as_uri(), True)],
+        "source string, url string, active boolean",
+    )
+    lake = pipeline.Lake.at(str(tmp_path / "lake"))
+    landing = str(tmp_path / "landing")
+    scorer = LexiconScorer(("good",), ("bad",))
+    counts = {r.layer: r.rows_appended for r in ingest.ingest_once(spark, feeds, lake, landing, scorer).collect()}
+    assert counts == {"bronze": 3, "silver": 3, "gold": 3, "serving": 3}
+    assert spark.read.parquet(landing).count() == 3
+    served = {r.title: r for r in lake.serving.read(spark).collect()}
+    assert served["Rates rise"].term1 == "Markets" and served["Rates rise"].sentiment == "positive"
+    assert str(served["Rates rise"].pubDate) == "2024-01-01"
+    again = {r.layer: r.rows_appended for r in ingest.ingest_once(spark, feeds, lake, landing, scorer).collect()}
+    assert again == {"bronze": 0, "silver": 0, "gold": 0, "serving": 0}
