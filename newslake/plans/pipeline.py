@@ -196,7 +196,7 @@ def silver_stage(spark: SparkSession, lake: Lake, run_ts: str = RUN_TS, tz: str
     """
     new = lake.bronze.pending(spark, lake.silver.ids(spark), lambda df: conform_bronze(df, tz))
     if new is None:
-        return StageResult("silver", None, 0)
+        return StageResult("silver", spark.createDataFrame([], schemas.ddl(schemas.SILVER)), 0)
     first = keep_first(new, "unique_id", ["load_date_time"])
     batch, seen = stage_counted(spark, to_silver(first, run_ts, tz), lake.staging("silver"))
     appended = seen["rows"]
@@ -211,7 +211,7 @@ def gold_stage(
     """Score every silver entry whose id gold lacks; only new rows reach the model."""
     new = lake.silver.pending(spark, lake.gold.ids(spark), conform_silver)
     if new is None:
-        return StageResult("gold", None, 0)
+        return StageResult("gold", spark.createDataFrame([], schemas.ddl(schemas.GOLD)), 0)
     first = keep_first(new, "unique_id", ["load_date_time"])
     scorer = scorer or default_scorer(spark)
     batch, seen = stage_counted(spark, to_gold(first, run_ts, scorer, tz), lake.staging("gold"))
@@ -225,7 +225,7 @@ def publish_stage(spark: SparkSession, lake: Lake, tz: str = DEFAULT_TZ) -> Stag
     """Append every gold row whose id the serving table lacks, repeats included."""
     new = lake.gold.pending(spark, lake.serving.ids(spark), conform_gold)
     if new is None:
-        return StageResult("serving", None, 0)
+        return StageResult("serving", spark.createDataFrame([], schemas.ddl(schemas.SERVING)), 0)
     rows = to_serving(new, tz)
     batch, seen = stage_counted(spark, rows, lake.staging("serving"))
     appended = seen["rows"]

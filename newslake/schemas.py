@@ -21,3 +21,8 @@ SERVING = tuple(c for c in GOLD if c[0] not in ("tags", "id", "published")) + ((
 
 def names(schema) -> list[str]:
     return [name for name, _ in schema]
+
+
+def ddl(schema) -> str:
+    """The schema as a DDL string, for empty frames and stream readers."""
+    return ", ".join(f"`{name}` {dtype}" for name, dtype in schema)

@@ -37,7 +37,7 @@ def test_stream_equals_batch_with_split_input(spark, tmp_path):
     results = cycle(spark, polls, batch)
     want_ids = {}
     for r in results:
-        if r.rows is not None:
+        if r.appended:
             for row in r.rows.select("unique_id").distinct().collect():
                 want_ids[(r.layer, row.unique_id)] = True
     assert set(got) == set(want_ids)
