@@ -21,6 +21,7 @@ from newslake.functions.identity import stable_id
 from newslake.functions.sentiment import default_scorer
 from newslake.functions.tags import tag_terms
 from newslake.functions.text import analysis_text, nulls_for_nan
+from newslake.operators.entries import stringify_columns
 from newslake.operators.incremental import keep_first, new_rows_only
 from newslake.session import new_run_folder
 from newslake.sources import feed_parser
@@ -101,13 +102,12 @@ def conform_serving(df: DataFrame) -> DataFrame:
 
 def to_bronze(entries: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Parsed entries in bronze shape: nested fields as JSON text, load stamps from the poll."""
-    return entries.select(
-        "unique_id", "source", "title", "link", "summary", "published", "author", "id",
-        F.to_json("tags").alias("tags"),
-        F.to_json("media_content").alias("media_content"),
+    shaped = entries.select(
+        "unique_id", "source", "title", "link", "summary", "published", "author", "id", "tags", "media_content",
         F.col("fetched_at").alias("load_date_time"),
         local_date(F.col("fetched_at"), tz).alias("load_date"),
     )
+    return stringify_columns(shaped, keep=("load_date_time", "load_date"))
 
 
 def to_silver(bronze: DataFrame, run_ts: str, tz: str = DEFAULT_TZ) -> DataFrame:
