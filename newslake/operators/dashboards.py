@@ -274,3 +274,13 @@ def source_sentiment_drift(news: DataFrame) -> DataFrame:
     )
     change = F.when(F.col("prev_week"), F.col("share") - F.coalesce(F.col("prev_share"), F.lit(0.0)))
     return joined.select("source", "week", "sentiment", "rows", "share", change.alias("change"))
+
+
+def sentiment_by_author(news: DataFrame, as_of: DateLike, days: int = 30) -> DataFrame:
+    """Label mix per source and trimmed byline in ``[as_of - days, as_of]``, as counts and shares."""
+    rows = news.where(_between(days, as_of) & F.col("author").isNotNull() & (F.col("author") != "nan"))
+    counts = rows.groupBy(
+        "source", F.trim("author").alias("author"), lower_label(F.col("sentiment")).alias("sentiment")
+    ).agg(F.count(F.lit(1)).alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy("source", "author"))
+    return counts.withColumn("share", F.col("rows") / total)

@@ -245,3 +245,16 @@ FROM w a
 LEFT JOIN w b ON b.source = a.source AND b.week = a.week - 7 AND b.sentiment IS NOT DISTINCT FROM a.sentiment
 LEFT JOIN weeks p ON p.source = a.source AND p.week = a.week - 7
 """
+
+
+def sentiment_by_author(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Each byline's label mix over the thirty days up to ``as_of``."""
+    return ops.sentiment_by_author(read_table(spark, data_dir, "news_data"), as_of)
+
+
+SENTIMENT_BY_AUTHOR_SQL = """
+SELECT source, author, sentiment, rows, rows / sum(rows) OVER (PARTITION BY source, author) AS share FROM (
+  SELECT source, trim(author) AS author, lower(trim(sentiment)) AS sentiment, count(*) AS rows FROM news_data
+  WHERE pubDate BETWEEN DATE '2024-03-06' - 30 AND DATE '2024-03-06' AND author IS NOT NULL AND author <> 'nan'
+  GROUP BY 1, 2, 3)
+"""

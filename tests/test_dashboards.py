@@ -22,6 +22,7 @@ CASES = [
     (jobs.negative_share_weekly, jobs.NEGATIVE_SHARE_WEEKLY_SQL),
     (jobs.future_dated_entries, jobs.FUTURE_DATED_ENTRIES_SQL),
     (jobs.sentiment_by_language, jobs.SENTIMENT_BY_LANGUAGE_SQL),
+    (jobs.sentiment_by_author, jobs.SENTIMENT_BY_AUTHOR_SQL),
 ]
 
 
