@@ -338,3 +338,34 @@ def poll_schedule_adherence(
         .agg(F.count(F.lit(1)).alias("polls"), F.count(F.when(on_time, 1)).alias("on_schedule"))
         .withColumn("share", F.col("on_schedule") / F.col("polls"))
     )
+
+
+# Script expected for each registered feed language.
+LANGUAGE_SCRIPTS = {"en": "Latin", "hi": "Devanagari", "mr": "Devanagari", "ta": "Tamil"}
+
+
+def headline_script(title: Column) -> Column:
+    """Writing system of a headline: Devanagari, Tamil or Latin letters, else NULL."""
+    return (
+        F.when(title.rlike("[\\u0900-\\u097F]"), "Devanagari")
+        .when(title.rlike("[\\u0B80-\\u0BFF]"), "Tamil")
+        .when(title.rlike("[A-Za-z]"), "Latin")
+    )
+
+
+def feed_language_mismatch(bronze: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Per feed with a registered language: stories, and those whose headline script differs from it."""
+    expected = F.create_map(*[F.lit(x) for pair in LANGUAGE_SCRIPTS.items() for x in pair])
+    registry = feeds.where(F.col("lang").isNotNull()).select("source", "lang")
+    if registry.count() <= 1_000_000:
+        registry = F.broadcast(registry)
+    rows = bronze.select("source", "unique_id", headline_script(F.col("title")).alias("script")).join(registry, "source")
+    mismatch = F.col("script").isNotNull() & ~F.col("script").eqNullSafe(expected[F.col("lang")])
+    return (
+        rows.groupBy("source", "lang")
+        .agg(
+            F.count_distinct("unique_id").alias("stories"),
+            F.count_distinct(F.when(mismatch, F.col("unique_id"))).alias("mismatched"),
+        )
+        .withColumn("share", F.col("mismatched") / F.col("stories"))
+    )

@@ -245,3 +245,24 @@ SELECT source, count(*) AS polls,
        on_schedule / polls AS share
 FROM m GROUP BY source
 """
+
+
+def feed_language_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, stories whose headline script differs from the feed's registered language."""
+    return ops.feed_language_mismatch(read_table(spark, data_dir, "bronze_entries"), read_table(spark, data_dir, "feeds"))
+
+
+FEED_LANGUAGE_MISMATCH_SQL = """
+WITH r AS (
+  SELECT b.source, f.lang, b.unique_id,
+         CASE WHEN regexp_matches(b.title, '[\\x{0900}-\\x{097F}]') THEN 'Devanagari'
+              WHEN regexp_matches(b.title, '[\\x{0B80}-\\x{0BFF}]') THEN 'Tamil'
+              WHEN regexp_matches(b.title, '[A-Za-z]') THEN 'Latin' END AS script,
+         CASE f.lang WHEN 'en' THEN 'Latin' WHEN 'hi' THEN 'Devanagari' WHEN 'mr' THEN 'Devanagari'
+                     WHEN 'ta' THEN 'Tamil' END AS expected
+  FROM bronze_entries b JOIN feeds f ON b.source = f.source WHERE f.lang IS NOT NULL)
+SELECT source, lang, count(DISTINCT unique_id) AS stories,
+       count(DISTINCT unique_id) FILTER (WHERE script IS NOT NULL AND script IS DISTINCT FROM expected) AS mismatched,
+       mismatched / stories AS share
+FROM r GROUP BY source, lang
+"""

@@ -24,6 +24,7 @@ CASES = [
     (jobs.unparseable_dates, jobs.UNPARSEABLE_DATES_SQL),
     (jobs.republished_stories, jobs.REPUBLISHED_STORIES_SQL),
     (jobs.poll_schedule_adherence, jobs.POLL_SCHEDULE_ADHERENCE_SQL),
+    (jobs.feed_language_mismatch, jobs.FEED_LANGUAGE_MISMATCH_SQL),
 ]
 
 
