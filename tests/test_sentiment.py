@@ -21,6 +21,7 @@ def test_udf_path_equals_column_path(spark):
 
 def test_udf_handles_null_and_empty_batches(spark):
     scorer = S.ModelScorer("lexicon", (("good",), ("bad",), 3.0))
+    # Texts made up for the test.
     df = spark.createDataFrame(pd.DataFrame({"t": ["good day", None, "bad bad good", ""]}))
     rows = df.select(scorer(F.col("t")).alias("s")).select("s.*").collect()
     assert [r.sentiment for r in rows] == ["positive", None, "negative", "neutral"]
