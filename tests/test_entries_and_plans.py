@@ -66,3 +66,20 @@ def test_command_line_runs_a_job(spark, tmp_path, capsys):
     out = str(tmp_path / "result")
     main(["job", "daily_headline_trend", "--data", scale_dir("sf0.01"), "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_small_batch_probes_history_without_shuffling_it(spark):
+    from newslake.operators.incremental import new_rows_only
+    from newslake.sources.tables import read_table
+
+    data_dir = scale_dir("sf0.01")
+    history = read_table(spark, data_dir, "bronze_entries").select("unique_id")
+    # A batch made up for the test: three ids, one of them already held.
+    batch = spark.createDataFrame(
+        [(history.first().unique_id,), ("new-1",), ("new-2",)], "unique_id string"
+    )
+    probed = new_rows_only(batch, history, batch_keys=3)
+    assert sorted(r.unique_id for r in probed.collect()) == ["new-1", "new-2"]
+    plan = plan_text(probed)
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan and "LeftAnti" in plan
+    assert "SortMergeJoin" not in plan
