@@ -21,6 +21,8 @@ class JdbcServingTable:
     url: str
     table: str = "news_data"
     properties: dict = field(default_factory=dict)
+    write_partitions: int = 8
+    batch_rows: int = 10_000
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         try:
@@ -35,9 +37,12 @@ class JdbcServingTable:
         return None if df is None else df.select("unique_id").where("unique_id IS NOT NULL")
 
     def append(self, rows: DataFrame, count: int | None = None) -> None:
+        """Insert ``rows``; at most ``write_partitions`` connections, ``batch_rows`` rows per round trip."""
         (
             rows.write.mode("append")
             .option("createTableColumnTypes", "unique_id VARCHAR(64)")
+            .option("numPartitions", self.write_partitions)
+            .option("batchsize", self.batch_rows)
             .jdbc(self.url, self.table, properties=self.properties)
         )
 
