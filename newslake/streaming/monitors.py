@@ -35,17 +35,28 @@ def sentiment_sliding(gold: DataFrame, length: str = "24 hours", slide: str = "6
     )
 
 
-def run_to_table(agg: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+def run_to_table(
+    agg: DataFrame, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None
+):
     """Keep the complete result of a streaming aggregation as a Parquet table at ``out``.
 
     Each micro-batch carries the whole (small, per feed and hour) result, so
-    the table is rewritten from it.
+    the table is rewritten from it.  A streaming aggregation keeps one state
+    partition per shuffle partition, fixed when the query first starts; the
+    monitors' state is small, so it starts with ``state_partitions``
+    (default: the cluster's parallelism) rather than the session's setting.
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
+    spark = agg.sparkSession
     writer = agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
