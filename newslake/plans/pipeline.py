@@ -175,7 +175,8 @@ def bronze_stage(spark: SparkSession, polls: DataFrame, lake: Lake, tz: str = DE
     Items that are not well-formed XML go to the quarantine with their poll
     and position.
     """
-    items = feed_parser.parse_items(feed_parser.split_items(polls))
+    tasks = feed_parser.parse_tasks(spark, polls.count())
+    items = feed_parser.parse_items(feed_parser.split_items(polls, tasks))
     parsed, seen = stage_counted(spark, items, lake.staging("parsed"), corrupt=F.col("corrupt"))
     if seen["corrupt"]:
         feed_parser.corrupt_items(parsed).write.mode("append").parquet(lake.quarantine)

@@ -95,19 +95,31 @@ def _tags(categories: Column) -> Column:
     )
 
 
-def split_items(polls: DataFrame) -> DataFrame:
+# Polls parsed per task when a batch's size is known.
+POLLS_PER_TASK = 20
+
+
+def parse_tasks(spark, polls_count: int | None = None) -> int:
+    """Tasks for parsing: every core of the cluster, fewer for a small known batch."""
+    cores = spark.sparkContext.defaultParallelism
+    if polls_count is None:
+        return cores
+    return max(1, min(cores, -(-polls_count // POLLS_PER_TASK)))
+
+
+def split_items(polls: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per item span of every successful poll, numbered from 0 in document order.
 
     Repeated poll rows (same ``poll_id``) are identical copies and count
-    once: polls are hash-partitioned by ``poll_id`` into
-    ``spark.sql.shuffle.partitions`` tasks (a fixed count, so adaptive
-    execution does not fold the CPU-heavy parsing into a few tasks) and
-    ``distinct`` removes copies within each task by hashing, where a keyed
-    ``dropDuplicates`` would sort the bodies.  Failed polls, NULL bodies and
+    once: polls are hash-partitioned by ``poll_id`` into ``tasks`` tasks
+    (default :func:`parse_tasks`; a fixed count, so adaptive execution does
+    not fold the CPU-heavy parsing into a few tasks) and ``distinct`` removes
+    copies within each task by hashing, where a keyed ``dropDuplicates``
+    would sort the bodies.  Failed polls, NULL bodies and
     error pages give nothing.  The body is dropped right after the split so
     that later stages carry only item text.
     """
-    tasks = int(polls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or parse_tasks(polls.sparkSession)
     ok = polls.where(F.col("body").isNotNull() & F.col("http_status").between(200, 299))
     ok = ok.select("poll_id", "source", "fetched_at", "body").repartition(tasks, "poll_id").distinct()
     text = F.regexp_replace(F.decode("body", "UTF-8"), "^\ufeff", "")
