@@ -26,7 +26,7 @@ from newslake.operators.incremental import keep_first, new_rows_only
 from newslake.session import new_run_folder
 from newslake.sources import feed_parser
 from newslake.sources.layers import Layer, conform, stage_counted
-from newslake.sources.serving import ParquetServingTable
+from newslake.sources.serving import JdbcServingTable, ParquetServingTable
 from newslake.sources.tables import read_table, table_path
 
 RUN_TS = "2024-04-01 04:30:00+00:00"
@@ -39,7 +39,7 @@ class Lake:
     bronze: Layer
     silver: Layer
     gold: Layer
-    serving: object
+    serving: ParquetServingTable | JdbcServingTable
     quarantine: str
     work: str
 
