@@ -144,10 +144,11 @@ def test_load_gold_scores_only_new_ids(spark):
     assert bad.isEmpty()
 
 
-def test_run_until_stable_ends_with_empty_run(spark):
-    rows = jobs.run_until_stable(spark, scale_dir("sf0.01")).collect()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_run_until_stable_ends_with_empty_run(spark, scale):
+    rows = jobs.run_until_stable(spark, scale_dir(scale)).collect()
     last = max(r.run for r in rows)
     assert last == 2
     assert all(r.rows_appended == 0 for r in rows if r.run == last)
     first = {r.layer: r.rows_appended for r in rows if r.run == 1}
-    assert first["bronze"] == jobs.load_bronze(spark, scale_dir("sf0.01")).count()
+    assert first["bronze"] == jobs.load_bronze(spark, scale_dir(scale)).count()
