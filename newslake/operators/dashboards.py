@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from newslake import DEFAULT_TZ
 from newslake.functions.dates import local_hour
 from newslake.functions.text import lower_label
+from newslake.operators.incremental import broadcast_if_small
 
 DateLike = str | dt.date
 
@@ -220,21 +221,15 @@ def future_dated_entries(news: DataFrame) -> DataFrame:
     )
 
 
-# Largest registry, in rows, that is broadcast to the serving rows.
-REGISTRY_BROADCAST_ROWS = 1_000_000
-
-
 def sentiment_by_language(news: DataFrame, feeds: DataFrame) -> DataFrame:
     """Label mix by the registered language of each story's feed.
 
     The registry (one row per feed) is counted first and broadcast when it
-    holds at most ``REGISTRY_BROADCAST_ROWS`` rows, so the serving rows are
-    never shuffled for the join and a source holding a third of them cannot
-    skew it; a larger registry takes the shuffle join.
+    is small, so the serving rows are never shuffled for the join and a
+    source holding a third of them cannot skew it; a larger registry takes
+    the shuffle join.
     """
-    registry = feeds.select("source", "lang")
-    if registry.count() <= REGISTRY_BROADCAST_ROWS:
-        registry = F.broadcast(registry)
+    registry = broadcast_if_small(feeds.select("source", "lang"))
     joined = news.select("source", "unique_id", "sentiment").join(registry, "source")
     counts = joined.groupBy("lang", lower_label(F.col("sentiment")).alias("sentiment")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("unique_id").alias("stories")

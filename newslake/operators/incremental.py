@@ -47,3 +47,15 @@ def new_rows_only(
         seen = history.join(F.broadcast(keys), key, "left_semi").distinct()
         return batch.join(F.broadcast(seen), key, "left_anti")
     return batch.join(history, key, "left_anti")
+
+
+# Largest lookup table, in rows, that is broadcast (a feed registry is a few hundred rows).
+BROADCAST_LOOKUP_ROWS = 1_000_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_LOOKUP_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when a count proves it holds at most ``max_rows`` rows.
+
+    A larger table is returned unmarked and joins by shuffle.
+    """
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup

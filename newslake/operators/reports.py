@@ -9,7 +9,7 @@ from newslake import DEFAULT_TZ
 from newslake.functions.dates import local_date, parse_load_time, parse_published, wall_to_instant
 from newslake.functions.tags import tag_terms
 from newslake.functions.text import nan_to_null, summary_falls_back
-from newslake.operators.incremental import keep_first
+from newslake.operators.incremental import broadcast_if_small, keep_first
 
 LAYERS = ("bronze", "silver", "gold", "serving")
 
@@ -356,9 +356,7 @@ def headline_script(title: Column) -> Column:
 def feed_language_mismatch(bronze: DataFrame, feeds: DataFrame) -> DataFrame:
     """Per feed with a registered language: stories, and those whose headline script differs from it."""
     expected = F.create_map(*[F.lit(x) for pair in LANGUAGE_SCRIPTS.items() for x in pair])
-    registry = feeds.where(F.col("lang").isNotNull()).select("source", "lang")
-    if registry.count() <= 1_000_000:
-        registry = F.broadcast(registry)
+    registry = broadcast_if_small(feeds.where(F.col("lang").isNotNull()).select("source", "lang"))
     rows = bronze.select("source", "unique_id", headline_script(F.col("title")).alias("script")).join(registry, "source")
     mismatch = F.col("script").isNotNull() & ~F.col("script").eqNullSafe(expected[F.col("lang")])
     return (
