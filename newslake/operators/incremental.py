@@ -44,7 +44,8 @@ def new_rows_only(
     history = target_ids.select(key).where(F.col(key).isNotNull())
     if batch_keys is not None and batch_keys <= BROADCAST_KEYS_LIMIT:
         keys = batch.select(key).distinct()
-        seen = history.join(F.broadcast(keys), key, "left_semi").distinct()
+        # Matched history ids number at most the batch's keys times their stored copies.
+        seen = history.join(F.broadcast(keys), key, "left_semi")
         return batch.join(F.broadcast(seen), key, "left_anti")
     return batch.join(history, key, "left_anti")
 
