@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every newslake session wants: adaptive execution for runtime
 # re-planning (partition coalescing, skew-join splitting, broadcast
@@ -58,27 +58,38 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared root and read it back.
+
+    This cuts lineage: what was computed is never computed again, and a lost
+    executor loses none of it.
+    """
+    spark = df.sparkSession
+    folder = new_run_folder(spark, label)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make ``newslake`` importable in Python workers (what ``--py-files`` does at submit time).
 
-    Python UDFs and ``mapInPandas`` functions refer to newslake modules; the
-    package is zipped once per application into the shared folder and added
-    to the job's Python path.
+    Python UDFs and ``mapInPandas`` functions refer to newslake modules.  The
+    package is zipped once per application into a temporary file beside the
+    driver program; Spark itself serves it to the executors, so no folder needs
+    to be shared and any kind of checkpoint URI works.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package = os.path.dirname(os.path.abspath(__file__))
-    folder = new_run_folder(spark, "pyfiles")
-    os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, "newslake.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="newslake-"), "newslake.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(package):
             for name in files:
-                if name.endswith(".py"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package)))
     spark.sparkContext.addPyFile(archive)

@@ -2,7 +2,8 @@
 
 import os
 
-from newslake.session import checkpoint_root, new_run_folder
+from newslake import session as session_module
+from newslake.session import checkpoint_root, new_run_folder, ship_package, staged
 from newslake.sources.serving import JdbcServingTable, ParquetServingTable
 
 
@@ -55,3 +56,25 @@ def test_run_folders_are_fresh_and_under_the_shared_root(spark):
     root = checkpoint_root(spark)
     a, b = new_run_folder(spark, "job"), new_run_folder(spark, "job")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_package_ships_whatever_the_checkpoint_uri(spark, monkeypatch):
+    monkeypatch.setattr(session_module, "_SHIPPED", set())
+    monkeypatch.setattr(session_module, "checkpoint_root", lambda _: "hdfs://nowhere/checkpoints")
+    ship_package(spark)
+
+    def module_of_task(rows):
+        import newslake.functions.identity as identity
+
+        yield from (identity.__name__ for _ in rows)
+
+    assert spark.sparkContext.parallelize([1], 1).mapPartitions(module_of_task).collect() == [
+        "newslake.functions.identity"
+    ]
+
+
+def test_staged_rows_are_read_back_with_their_schema(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "id long, name string")
+    back = staged(rows.filter("id < 9"), "staged")
+    assert back.schema == rows.schema and sorted(map(tuple, back.collect())) == [(1, "a"), (2, None)]
+    assert staged(rows.filter("id > 9"), "staged").count() == 0
