@@ -1,0 +1,40 @@
+"""Connected components of a graph of links, whatever its size and shape."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from newslake.session import staged
+
+
+def _smallest_neighbour(links: DataFrame) -> DataFrame:
+    """node, neighbour and the smallest id among the node and all its neighbours."""
+    smallest = links.groupBy("node").agg(F.min("neighbour").alias("least"))
+    return links.join(smallest, "node").withColumn("least", F.least("node", "least"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest id reachable from each linked id.
+
+    ``links`` has two id columns, ``a`` and ``b``, in any order and with repeats.
+    Every round hangs each node's larger neighbours under its smallest neighbour, then
+    its smaller ones, which shortens chains by half or more; a hub is summed up by its
+    smallest neighbour and never gathered.  Rounds end when nothing moves.
+
+    Returns node and component, without ids that have no link to another id.
+    """
+    edges = staged(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    state = None
+    while True:
+        seen = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if seen == state:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                edges.select("b", "b").distinct()
+            )
+        state = seen
+        both = edges.selectExpr("a AS node", "b AS neighbour").union(edges.selectExpr("b", "a"))
+        large = _smallest_neighbour(both).where("neighbour > node").select(F.col("neighbour").alias("node"), F.col("least").alias("neighbour")).distinct()
+        small = _smallest_neighbour(large)
+        moved = small.selectExpr("neighbour AS a", "least AS b").union(small.selectExpr("node", "least"))
+        edges = staged(moved.where("a <> b").distinct(), "links")
