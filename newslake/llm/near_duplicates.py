@@ -34,6 +34,8 @@ BANDS, ROWS = 20, 5
 COORDINATES = BANDS * ROWS
 # Members of a bucket whose signatures are compared at a time, and partners named for each.
 BLOCK_ROWS, PARTNERS = 1_000, 3
+# How far below the threshold an estimate may lie for the texts to be compared: three standard errors.
+MARGIN = 0.12
 
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(20)])
 
@@ -103,23 +105,33 @@ def _bands(batches):
 
 
 def _closest_partners(group: pd.DataFrame) -> pd.DataFrame:
-    """For two blocks of a bucket, each member's closest members of other components by signature."""
+    """For two blocks of some buckets, each member's closest members of other components by signature."""
+    group = group.sort_values("bucket", kind="stable")
     same = group["left"].iat[0] == group["right"].iat[0]
     first = group["block"].to_numpy() == group["left"].iat[0]
-    ids, component = group["id"].to_numpy(), group["component"].to_numpy()
+    ids, component, bucket = (group[c].to_numpy() for c in ("id", "component", "bucket"))
     values = np.frombuffer(b"".join(group["signature"]), np.uint32).reshape(-1, COORDINATES)
-    agree = np.zeros((len(ids), len(ids)), np.uint8)
-    for column in values.T:
-        agree += column[:, None] == column[None]
-    agree[component[:, None] == component[None]] = 0
-    if not same:
-        agree[first[:, None] == first[None]] = 0
-    partners = np.argsort(agree, axis=1)[:, -PARTNERS:]
-    row = np.repeat(np.arange(len(ids)), partners.shape[1])
-    column = partners.reshape(-1)
-    likely = agree[row, column] >= COORDINATES * (THRESHOLD - 0.12)
-    a, b = ids[row[likely]], ids[column[likely]]
-    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    edges = np.flatnonzero(np.diff(bucket)) + 1
+    found = []
+    for start, end in zip([0, *edges], [*edges, len(ids)], strict=True):
+        rows = slice(start, end)
+        apart = component[rows, None] != component[None, rows]
+        if not same:
+            apart &= first[rows, None] != first[None, rows]
+        if not apart.any():
+            continue
+        agree = np.zeros(apart.shape, np.uint8)
+        step = max(1, 2_000_000 // apart.size)
+        for column in range(0, COORDINATES, step):
+            part = values[rows, column : column + step]
+            agree += (part[:, None] == part[None]).sum(axis=2, dtype=np.uint8)
+        agree[~apart] = 0
+        partners = np.argsort(agree, axis=1)[:, -PARTNERS:]
+        row, column = np.repeat(np.arange(end - start), partners.shape[1]), partners.reshape(-1)
+        likely = agree[row, column] >= COORDINATES * (THRESHOLD - MARGIN)
+        found.append(np.sort(np.stack([ids[rows][row[likely]], ids[rows][column[likely]]]), axis=0))
+    pairs = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=1)
+    return pd.DataFrame({"a": pairs[0], "b": pairs[1]})
 
 
 def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
@@ -177,16 +189,21 @@ def near_duplicate_documents(docs: DataFrame, id_column: str = "doc_id", text_co
 
     groups = connected_components(links).withColumnRenamed("node", "id")
     grouped = shared.select("id", "bucket").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = grouped.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = grouped.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    mixed = staged(mixed.where("low < high"), "mixed-buckets")
+    # Small buckets share a group, so that each group has about as many rows as a block.
+    groups_of_buckets = (mixed.agg(F.sum("size")).first()[0] or 0) // BLOCK_ROWS + 1
     blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
     candidates = (
-        grouped.join(mixed.where("low < high"), "bucket")
+        grouped.join(mixed, "bucket")
         .join(signatures.select("id", "signature").dropDuplicates(["id"]), "id")
         .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("left", F.least("block", "other"))
         .withColumn("right", F.greatest("block", "other"))
-        .groupBy("bucket", "left", "right")
+        .groupBy(F.pmod("bucket", F.lit(groups_of_buckets)), "left", "right")
         .applyInPandas(_closest_partners, "a long, b long")
     )
     more = _links(candidates.distinct().join(pairs, ["a", "b"], "left_anti"), met)
