@@ -42,6 +42,16 @@ def text_chunks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, held
 
 
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a byte array starts, and its hash.  Bytes up to 32 part words."""
+    size = 1 << (len(data) - 1).bit_length() if len(data) > CHUNK_BYTES else CHUNK_BYTES * 2
+    edges = np.diff(np.concatenate(([False], data > 32, [False])).view(np.int8))
+    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    # A word's hash is its slice of a running sum, divided by the power it starts at.
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(_BYTES[data] * _powers(_ODD, size)[: len(data)], dtype=np.uint64)))
+    return starts, mix((sums[ends] - sums[starts]) * _powers(pow(_ODD, -1, 1 << 64), size)[starts])
+
+
 def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of five words and the index of its text, in order.
 
@@ -49,14 +59,7 @@ def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     words is one shingle of all of them, and a text without words has none.
     """
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    size = 1 << (len(data) - 1).bit_length() if len(data) > CHUNK_BYTES else CHUNK_BYTES * 2
-    inside = np.concatenate(([False], data > 32)).view(np.int8)
-    edges = np.diff(inside)
-    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    # A word's hash is its slice of a running sum, divided by the power it starts at.
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(_BYTES[data] * _powers(_ODD, size)[: len(data)], dtype=np.uint64)))
-    words = mix((sums[ends] - sums[starts]) * _powers(pow(_ODD, -1, 1 << 64), size)[starts])
-
+    starts, words = word_hashes(data)
     text_starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
     owner = np.searchsorted(text_starts, starts, side="right") - 1
     count = np.bincount(owner, minlength=len(texts))
