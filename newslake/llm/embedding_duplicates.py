@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslake.llm.components import connected_components
-from newslake.session import ship_package, staged
+from newslake.llm.workers import prepare_workers
+from newslake.session import staged
 from newslake.sources.tables import read_table
 
 THRESHOLD = 0.98
@@ -116,7 +117,7 @@ def near_duplicate_vectors(
     id reachable by links) and kept, true for one representative of each component.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = (
         vectors.select(
             F.col(id_column).cast("long").alias("id"),

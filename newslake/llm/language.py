@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from newslake.llm.samples import texts_per_class
 from newslake.llm.shingles import text_chunks
-from newslake.session import ship_package
+from newslake.llm.workers import prepare_workers
 from newslake.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -129,7 +129,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     no language was learned.  Rows, their order and other columns stay; columns of those
     three names are replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from newslake.llm.components import connected_components
 from newslake.llm.shingles import mix, shingles, text_chunks
-from newslake.session import ship_package, staged
+from newslake.llm.workers import prepare_workers
+from newslake.session import staged
 from newslake.sources.tables import read_table
 
 THRESHOLD = 0.8
@@ -167,7 +168,7 @@ def near_duplicate_documents(docs: DataFrame, id_column: str = "doc_id", text_co
     Returns doc_id, class_id (the smallest id of the group) and kept, true for that one.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).where(
         "id IS NOT NULL"
     )

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslake.llm.tokens import tokenizer_path, word_tokenizer
-from newslake.session import ship_package, staged
+from newslake.llm.workers import prepare_workers
+from newslake.session import staged
 from newslake.sources.tables import read_table
 
 CAPACITY = 4096
@@ -208,7 +209,7 @@ def pack_documents(
     ids_crc32, sequence_id and offset (the piece's place in its sequence, gapless from 0).
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     pieces = staged(rows.mapInPandas(_cut_into_pieces(path, capacity), PIECES), "pieces")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from newslake.llm.samples import texts_per_class
 from newslake.llm.shingles import text_chunks, word_hashes
-from newslake.session import ship_package
+from newslake.llm.workers import prepare_workers
 from newslake.sources.tables import read_table
 
 # Labelled documents of each class that the model is fitted on, picked by hash.
@@ -187,7 +187,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
     Only the whole text counts; a null text is scored as an empty one.  Rows and other
     columns stay; columns of those two names are replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

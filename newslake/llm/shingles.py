@@ -9,7 +9,7 @@ import numpy as np
 
 WORDS = 5
 # Bytes of text hashed at a time.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _ODD = 0x9E3779B97F4A7C15
 _PLACES = np.random.default_rng(11).integers(1 << 62, size=WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 # Distinct chunks a Python worker remembers (about 200 bytes each) before it starts afresh.
-MAX_CACHED_CHUNKS = 600_000
+MAX_CACHED_CHUNKS = 400_000
 LONGEST_CACHED_CHUNK = 48
 
 

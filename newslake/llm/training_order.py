@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslake.llm.tokens import byte_tokenizer, tokenizer_path
-from newslake.session import ship_package, staged
+from newslake.llm.workers import prepare_workers
+from newslake.session import staged
 from newslake.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -96,7 +97,7 @@ def training_shards(
     record_bytes (bytes of each record) and data, the records in slot order as unsigned
     little-endian 16-bit ids.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(text_column).cast("string").alias("text"))
     # The order needs the number of sequences, so token ids are staged once, compressed.
     sequences = staged(
