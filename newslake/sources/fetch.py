@@ -11,6 +11,7 @@ task never fetches again.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import socket
 import time
 import urllib.error
@@ -49,7 +50,7 @@ def fetch_one(url: str, timeout: float, attempts: int, backoff: tuple[float, ...
             status, error, body = err.code, "HTTP error", None
         except (socket.timeout, TimeoutError):
             status, error, body = None, "timeout", None
-        except (urllib.error.URLError, OSError, ValueError) as err:
+        except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as err:
             status, error, body = None, f"connection error: {err}", None
         if attempt < attempts:
             time.sleep(backoff[min(attempt - 1, len(backoff) - 1)])
@@ -74,7 +75,7 @@ def fetch_feeds(
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             def one(row):
-                started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                started = dt.datetime.now(dt.timezone.utc)
                 return {"source": row.source, "url": row.url, "fetched_at": started,
                         **fetch_one(row.url, timeout, attempts, backoff)}
 

@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from newslake.session import staged
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
@@ -40,22 +42,9 @@ def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-# Batches up to this many rows are spread over the cluster's parallelism when appended.
-SMALL_BATCH_ROWS = 1_000_000
-
-
-def partition_for_write(batch: DataFrame, partition_by: Sequence[str], rows: int | None = None) -> DataFrame:
-    """Arrange ``batch`` so each task writes whole partition directories, in parallel."""
-    if not partition_by:
-        return batch
-    if rows is not None and rows <= SMALL_BATCH_ROWS:
-        return batch.repartition(batch.sparkSession.sparkContext.defaultParallelism, *partition_by)
-    return batch.hint("rebalance", *partition_by)
-
-
-# Below this many files a layer root is anti-joined in one pass; above it, the
-# pending partitions are found first so the rest of the history is never read.
-PRUNE_MIN_FILES = 2000
+def partition_for_write(batch: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange ``batch`` by partition directory; a directory with many rows is written by several tasks."""
+    return batch.hint("rebalance", *partition_by) if partition_by else batch
 
 
 @dataclass(frozen=True)
@@ -91,42 +80,30 @@ class Layer:
     ) -> DataFrame | None:
         """Rows of the layer whose ``key`` is not among ``target_ids``.
 
-        For a large partitioned root (``PRUNE_MIN_FILES`` files or more), the
-        pending keys are first found from the key and partition columns alone
-        (a narrow columnar scan); only the partitions that hold pending keys
-        are then read in full.  The list of such partition values is bounded
-        by the number of partitions (days), so it is collected.  Small roots
-        and older, unpartitioned tables are anti-joined in one pass.
+        Pending keys are found from the key column alone and staged.  Spark then knows
+        their size: the few keys of a usual run are sent to the rows, and the history's
+        full rows are never shuffled.  ``None`` if nothing is pending.
         """
-        from pyspark.sql import functions as F
-
         from newslake.operators.incremental import new_rows_only
 
         out = None
         for df in self.parts(spark):
-            prune = self.partition_by[0] if self.partition_by and self.partition_by[0] in df.columns else None
-            if prune is not None and target_ids is not None and len(df.inputFiles()) >= PRUNE_MIN_FILES:
-                waiting = new_rows_only(df.select(key, prune), target_ids, key)
-                values = [row[0] for row in waiting.select(prune).distinct().collect()]
-                if not values:
+            if target_ids is not None:
+                waiting = staged(new_rows_only(df.select(key), target_ids, key).distinct(), "pending-ids")
+                if waiting.isEmpty():
                     continue
-                df = df.where(F.col(prune).isin(values))
-            rows = new_rows_only(conform(df) if conform else df, target_ids, key)
-            out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+                df = df.join(waiting, key, "left_semi")
+            df = conform(df) if conform else df
+            out = df if out is None else out.unionByName(df, allowMissingColumns=True)
         return out
 
-    def append(self, batch: DataFrame, rows: int | None = None) -> None:
+    def append(self, batch: DataFrame) -> None:
         """Append ``batch`` under the root, one directory per partition value.
 
-        A batch known to be small (``rows`` up to ``SMALL_BATCH_ROWS``) is
-        hash-partitioned on the partition columns over the cluster's
-        parallelism, so its many small directories are written by parallel
-        tasks, one file each.  Larger or uncounted batches carry a
-        ``rebalance`` hint: adaptive execution sizes the files evenly and
-        splits a hot partition value (say one source holding a third of the
-        rows) over several tasks.
+        Adaptive execution sizes the files evenly and splits a partition value that
+        holds much of the batch, such as its only day, over several tasks.
         """
-        writer = partition_for_write(batch, self.partition_by, rows)
+        writer = partition_for_write(batch, self.partition_by)
         writer.write.mode("append").partitionBy(*self.partition_by).parquet(self.root)
 
 

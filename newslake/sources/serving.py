@@ -72,5 +72,5 @@ class ParquetServingTable:
         return None if df is None else df.select("unique_id").where("unique_id IS NOT NULL")
 
     def append(self, rows: DataFrame, count: int | None = None) -> None:
-        writer = partition_for_write(rows, self.partition_by, count)
+        writer = partition_for_write(rows, self.partition_by)
         writer.write.mode("append").partitionBy(*self.partition_by).parquet(self.root)

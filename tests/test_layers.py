@@ -1,24 +1,36 @@
-"""Layer reads: pending rows with and without partition pruning agree."""
+"""Pending rows of a layer."""
 
 from pyspark.sql import functions as F
 
-from newslake.sources import layers
+from newslake.functions.tags import tag_terms
+from newslake.sources.fetch import fetch_one
 from newslake.sources.layers import Layer
 
 
-def test_pending_prunes_to_partitions_with_waiting_ids(spark, tmp_path, monkeypatch):
-    # Rows made up for the test: three days of ids, of which the target holds days 1 and 2.
-    rows = [(f"id{d}-{i}", f"2024-01-0{d}", f"t{i}") for d in (1, 2, 3) for i in range(5)]
+def test_pending_keeps_rows_without_a_partition_value_and_never_shuffles_rows(spark, tmp_path):
+    # Rows made up for the test: days of ids, one of them unknown; the target holds days 1 and 2.
+    days = ("2024-01-01", "2024-01-02", "2024-01-03", None)
+    rows = [(f"id{d}-{i}", day, f"t{i}") for d, day in enumerate(days, 1) for i in range(5)]
     df = spark.createDataFrame(rows, "unique_id string, load_date string, title string").withColumn(
         "load_date", F.col("load_date").cast("date")
     )
     layer = Layer(str(tmp_path / "bronze"), ("load_date",))
     layer.append(df)
     target = df.where("load_date < '2024-01-03'").select("unique_id")
-    one_pass = sorted(r.unique_id for r in layer.pending(spark, target).collect())
-    monkeypatch.setattr(layers, "PRUNE_MIN_FILES", 0)
-    pruned = layer.pending(spark, target)
-    assert sorted(r.unique_id for r in pruned.collect()) == one_pass == [f"id3-{i}" for i in range(5)]
-    plan = pruned._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(load_date" in plan and "2024-01-03" in plan
+    pending = layer.pending(spark, target)
+    assert sorted(r.unique_id for r in pending.collect()) == [f"id{d}-{i}" for d in (3, 4) for i in range(5)]
+    plan = pending._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
     assert layer.pending(spark, df.select("unique_id")) is None
+
+
+def test_very_long_tags_leave_other_rows_intact(spark):
+    tags = ["[{'term': '" + "x" * 100_000 + "'}]", "[{'term': 'it\\'s'}]"]
+    df = spark.createDataFrame([(t,) for t in tags], "tags string")
+    found = [r[0] for r in df.select(tag_terms(F.col("tags"))["term1"]).collect()]
+    assert found == ["x" * 100_000, "it's"]
+
+
+def test_an_address_with_a_blank_is_an_error_row():
+    result = fetch_one("http://localhost/a b", 1.0, 1, (0.0,))
+    assert result["body"] is None and result["error"].startswith("connection error")
