@@ -1,8 +1,9 @@
-"""Token ids of whole texts, computed once per distinct word.
+"""Token ids of whole texts.
 
-Both tokenizers here never let a token reach across a blank, so a text's ids are
+The word tokenizer never lets a token reach across a blank, so a text's ids are
 the ids of its blank-separated chunks in a row.  Chunks repeat far more often
-than texts do, and each Python worker keeps the ids of those it has met.
+than texts do, and each Python worker keeps the ids of those it has met.  The byte
+tokenizer is fast enough to encode every text afresh.
 """
 
 from __future__ import annotations
@@ -24,37 +25,12 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class _ChunkTokenizer:
-    """Looks up the ids of a text's chunks; those not met before are encoded together."""
-
-    def __init__(self):
-        self.known: dict[str, bytes] = {}
-
-    def split(self, text: str) -> list[str]:
-        raise NotImplementedError
-
-    def encode(self, chunks: list[str]) -> dict[str, bytes]:
-        """The ids of each chunk, as little-endian bytes."""
-        raise NotImplementedError
-
-    def ids(self, text: str | None) -> bytes:
-        chunks = self.split(text or "")
-        found = list(map(self.known.get, chunks))
-        if None in found:
-            new = self.encode(list({chunk for chunk, ids in zip(chunks, found, strict=True) if ids is None}))
-            found = [new[chunk] if ids is None else ids for chunk, ids in zip(chunks, found, strict=True)]
-            if len(self.known) + len(new) > MAX_CACHED_CHUNKS:
-                self.known.clear()
-            self.known.update(item for item in new.items() if len(item[0]) <= LONGEST_CACHED_CHUNK)
-        return b"".join(found)
-
-
 def _slices(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
     data, width = ids.tobytes(), ids.itemsize
     return [data[a:b] for a, b in zip((starts * width).tolist(), (ends * width).tolist(), strict=True)]
 
 
-class WordTokenizer(_ChunkTokenizer):
+class WordTokenizer:
     """Ids of a word-end BPE vocabulary (a ``tokenizers`` JSON file), as unsigned 32-bit bytes.
 
     The vocabulary's own normalisation lower-cases and drops blanks.  Text that
@@ -72,7 +48,7 @@ class WordTokenizer(_ChunkTokenizer):
         import tiktoken
         from tokenizers import Tokenizer
 
-        super().__init__()
+        self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         byte_of = {chr(letter): byte for byte, letter in _byte_letters().items()}
@@ -83,10 +59,20 @@ class WordTokenizer(_ChunkTokenizer):
         self.words = tiktoken.Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
         self.gap = ranks[b"\0"]
 
-    def split(self, text: str) -> list[str]:
-        return text.replace("\n", " ").split(" ")
+    def ids(self, text: str | None) -> bytes:
+        """Ids of ``text``; chunks not met before are encoded together."""
+        chunks = (text or "").replace("\n", " ").split(" ")
+        found = list(map(self.known.get, chunks))
+        if None in found:
+            new = self.encode(list({chunk for chunk, ids in zip(chunks, found, strict=True) if ids is None}))
+            found = [new[chunk] if ids is None else ids for chunk, ids in zip(chunks, found, strict=True)]
+            if len(self.known) + len(new) > MAX_CACHED_CHUNKS:
+                self.known.clear()
+            self.known.update(item for item in new.items() if len(item[0]) <= LONGEST_CACHED_CHUNK)
+        return b"".join(found)
 
     def encode(self, chunks: list[str]) -> dict[str, bytes]:
+        """The ids of each chunk, as little-endian bytes."""
         plain = [chunk for chunk in chunks if self.PLAIN(chunk)]
         marked = self.PIECE.sub("\\g<0>\0", " ".join(plain).lower()).replace(" ", "\0") + "\0"
         ids = np.array(self.words.encode_ordinary(marked), "<u4")
@@ -104,40 +90,33 @@ def _byte_letters() -> dict[int, int]:
     return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
 
-class ByteTokenizer(_ChunkTokenizer):
+class ByteTokenizer:
     """Ids of a byte-level BPE rank file; every text can be decoded back exactly.
 
     Ids are unsigned 16-bit bytes; the first id after the ranks ends a document.
     """
 
-    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-    CHUNKS = re.compile(r"[ \n]*[^ \n]+|[ \n]+").findall
+    # The vocabulary's split rule.  Its look-ahead matters only where blanks meet and is slow.
+    PLAIN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+    PATTERN = PLAIN + r"(?!\S)|\s+"
+    BLANKS_MEET = re.compile(r"\s\s").search
 
     def __init__(self, path: str):
         import tiktoken
 
-        super().__init__()
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         if len(ranks) >= 1 << 16:
             raise ValueError("the vocabulary does not fit 16-bit ids")
-        self.encoding = tiktoken.Encoding("ranks", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding, self.plain = (
+            tiktoken.Encoding("ranks", pat_str=rule, mergeable_ranks=ranks, special_tokens={}) for rule in (self.PATTERN, self.PLAIN)
+        )
         self.end_of_text = len(ranks)
-        self.widths = np.zeros(len(ranks), np.int64)
-        self.widths[list(ranks.values())] = [len(token) for token in ranks]
-
-    def split(self, text: str) -> list[str]:
-        return self.CHUNKS(text)
 
-    def encode(self, chunks: list[str]) -> dict[str, bytes]:
-        # A chunk that starts with a blank and ends without one keeps its ids wherever it stands.
-        free = [chunk for chunk in chunks if chunk[0] in " \n" and not chunk[-1].isspace()]
-        ids = np.array(self.encoding.encode_ordinary("".join(free)), "<u2")
-        ends = np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum([len(chunk.encode()) for chunk in free])) + 1
-        found = dict(zip(free, _slices(ids, np.append(0, ends[:-1]), ends), strict=True)) if free else {}
-        for chunk in set(chunks) - found.keys():
-            found[chunk] = np.array(self.encoding.encode_ordinary(chunk), "<u2").tobytes()
-        return found
+    def ids(self, text: str | None) -> bytes:
+        text = text or ""
+        encoding = self.encoding if self.BLANKS_MEET(text) else self.plain
+        return np.array(encoding.encode_ordinary(text), "<u2").tobytes()
 
     def text(self, ids: bytes) -> str:
         return self.encoding.decode(np.frombuffer(ids, "<u2").tolist())

@@ -132,3 +132,10 @@ def test_shards_give_back_every_text(odd_docs):
     assert sorted(texts)[-len([t for t in expected if t]) :] == [t for t in expected if t]
     assert texts.count("") >= expected.count("")
     assert training_shards(odd_docs.limit(0), path, "k").count() == 0
+
+
+def test_byte_ids_follow_the_split_rule_wherever_blanks_stand():
+    tokenizer = byte_tokenizer(tokenizer_path("byte_bpe_50k.tiktoken"))
+    for text in ["", " ", "a b", "a  b", "a   b\n\n c", "it's 12\tmore ", "x\u00a0 y", "line\nline \n"]:
+        assert np.frombuffer(tokenizer.ids(text), "<u2").tolist() == tokenizer.encoding.encode_ordinary(text)
+        assert tokenizer.text(tokenizer.ids(text)) == text
