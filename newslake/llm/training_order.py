@@ -113,10 +113,9 @@ def training_shards(
         starts[part + 1] = n
     starts = starts.cumsum()
 
-    def slots(batches):
-        for batch in batches:
-            index = starts[batch["part"].to_numpy()] + batch["place"].to_numpy()
-            yield pd.DataFrame({"slot": feistel_slots(index, total, key), "ids": batch["ids"]})
+    @F.pandas_udf("long")
+    def slot(part: pd.Series, place: pd.Series) -> pd.Series:
+        return pd.Series(feistel_slots(starts[part.to_numpy()] + place.to_numpy(), total, key))
 
     def shards(batches):
         record = 2 * sequence_tokens
@@ -136,7 +135,7 @@ def training_shards(
     tasks = max(1, -(-shard_count // SHARDS_PER_TASK), min(shard_count, docs.sparkSession.sparkContext.defaultParallelism))
     shard = F.floor(F.col("slot") / per_shard)
     return (
-        sequences.mapInPandas(slots, "slot long, ids binary")
+        sequences.select(slot("part", "place").alias("slot"), "ids")
         .repartitionById(tasks, F.floor(shard * tasks / max(shard_count, 1)).cast("int"))
         .sortWithinPartitions("slot")
         .mapInPandas(shards, SHARDS)
