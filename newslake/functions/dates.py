@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from newslake import DEFAULT_TZ
 
+EPOCH = "1970-01-01 00:00:00"
+
 # RFC 822 zone words and their numeric offsets.
-ZONE_WORDS = {"GMT": "+0000", "UTC": "+0000", "UT": "+0000", "Z": "+0000", "IST": "+0530"}
+ZONE_WORDS = {"GMT": "+0000", "UTC": "+0000", "Z": "+0000", "IST": "+0530"}
 
 # Patterns tried, in order, on RFC 822 style text once the weekday is gone
 # and the zone is numeric.
@@ -25,17 +27,20 @@ RFC_PATTERNS = (
 )
 
 _ISO_ZONED = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
-_ZONELESS = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?$"
+_ZONELESS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?$"
 
 
 def wall_to_instant(wall: Column, tz: str = DEFAULT_TZ) -> Column:
     """Instant of a ``timestamp_ntz`` wall-clock time read in zone ``tz``."""
-    return F.convert_timezone(F.lit(tz), F.current_timezone(), wall).cast("timestamp")
+    since = (wall - F.lit(EPOCH).cast("timestamp_ntz")).cast("interval second").cast("decimal(18,6)")
+    return F.to_utc_timestamp(F.timestamp_micros((since * 1_000_000).cast("long")), tz)
 
 
 def instant_to_wall(ts: Column, tz: str = DEFAULT_TZ) -> Column:
     """Wall-clock ``timestamp_ntz`` of instant ``ts`` on the clock of ``tz``."""
-    return F.convert_timezone(F.current_timezone(), F.lit(tz), ts.cast("timestamp_ntz"))
+    micros = F.unix_micros(F.from_utc_timestamp(ts, tz))
+    seconds = (micros.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit(EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def local_date(ts: Column, tz: str = DEFAULT_TZ) -> Column:
@@ -52,7 +57,7 @@ def parse_published(published: Column, tz: str = DEFAULT_TZ) -> Column:
     """Instant of a feed's publication text, or NULL when it is not a time.
 
     Accepted: RFC 822 with an optional weekday and a zone of ``+hhmm``,
-    ``+hh:mm``, ``GMT``, ``UTC``, ``UT``, ``Z`` or ``IST``; ISO 8601 with an
+    ``+hh:mm``, ``GMT``, ``UTC``, ``Z`` or ``IST``; ISO 8601 with an
     offset or ``Z``; ``Weekday, Month dd, yyyy HH:mm +hhmm``; and zone-less
     ``yyyy-MM-dd HH:mm[:ss]``, read as wall time in ``tz``.  Impossible
     dates, bare years, words and blanks give NULL.

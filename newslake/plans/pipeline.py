@@ -25,11 +25,13 @@ from newslake.operators.entries import stringify_columns
 from newslake.operators.incremental import keep_first, new_rows_only
 from newslake.session import new_run_folder
 from newslake.sources import feed_parser
-from newslake.sources.layers import Layer, conform, stage_counted
+from newslake.sources.layers import Layer, conform, read_parquet_if_exists, stage_counted
 from newslake.sources.serving import JdbcServingTable, ParquetServingTable
 from newslake.sources.tables import read_table, table_path
 
 RUN_TS = "2024-04-01 04:30:00+00:00"
+# Where a malformed item came from, and its text.
+QUARANTINE = "poll_id bigint, entry_pos int, source string, raw string"
 
 
 @dataclass(frozen=True)
@@ -51,9 +53,9 @@ class Lake:
             return (table_path(legacy_dir, name),) if legacy_dir else ()
 
         return cls(
-            bronze=Layer(f"{root}/bronze", ("load_date", "source"), old("bronze_entries")),
-            silver=Layer(f"{root}/silver", ("transform_date",), old("silver_entries")),
-            gold=Layer(f"{root}/gold", ("transform_date",), old("gold_entries")),
+            bronze=Layer(f"{root}/bronze", ("load_date", "source"), old("bronze_entries"), schemas.ddl(schemas.BRONZE)),
+            silver=Layer(f"{root}/silver", ("transform_date",), old("silver_entries"), schemas.ddl(schemas.SILVER)),
+            gold=Layer(f"{root}/gold", ("transform_date",), old("gold_entries"), schemas.ddl(schemas.GOLD)),
             serving=ParquetServingTable(f"{root}/news_data", old("news_data")),
             quarantine=f"{root}/quarantine",
             work=f"{root}/_staging",
@@ -179,7 +181,11 @@ def bronze_stage(spark: SparkSession, polls: DataFrame, lake: Lake, tz: str = DE
     items = feed_parser.parse_items(feed_parser.split_items(polls, tasks))
     parsed, seen = stage_counted(spark, items, lake.staging("parsed"), corrupt=F.col("corrupt"))
     if seen["corrupt"]:
-        feed_parser.corrupt_items(parsed).write.mode("append").parquet(lake.quarantine)
+        corrupt = feed_parser.corrupt_items(parsed)
+        held = read_parquet_if_exists(spark, lake.quarantine, QUARANTINE)
+        if held is not None:
+            corrupt = corrupt.join(held.select("poll_id", "entry_pos"), ["poll_id", "entry_pos"], "left_anti")
+        corrupt.write.mode("append").parquet(lake.quarantine)
     entries = feed_parser.entries(parsed)
     new = new_rows_only(entries, lake.bronze.ids(spark), batch_keys=seen["rows"] - seen["corrupt"])
     first = keep_first(new, "unique_id", ["fetched_at", "poll_id", "entry_pos"])

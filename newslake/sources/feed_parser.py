@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 from newslake.functions.identity import stable_id
 
 # One feed item: an RSS 2.0 <item> or an Atom <entry>, matched lazily.
-ITEM_PATTERN = r"(?s)<item\b[^>]*>.*?</item>|<entry\b[^>]*>.*?</entry>"
+# Closing tags inside CDATA are text.  Possessive repeats need no stack, however long the item.
+_CDATA = r"<!\[CDATA\[.*?\]\]>"
+ITEM_PATTERN = "(?s)" + "|".join(
+    rf"<{tag}\b[^>]*>(?:[^<]++|{_CDATA}|<(?!/{tag}>))*+</{tag}>" for tag in ("item", "entry")
+)
 # An ampersand that does not start a character or entity reference.
 BARE_AMPERSAND = r"&(?!(?:#[0-9]+|#x[0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);)"
 CDATA_OPEN, CDATA_CLOSE = "<![CDATA[", "]]>"
@@ -28,7 +32,7 @@ ITEM_SCHEMA = (
     "link array<struct<_VALUE:string,_href:string,_rel:string>>, "
     "description string, summary string, "
     "pubDate string, published string, "
-    "author struct<_VALUE:string,name:string>, `dc:creator` string, "
+    "author array<struct<_VALUE:string,name:string>>, `dc:creator` string, "
     "guid string, id string, "
     "category array<struct<_VALUE:string,_domain:string,_term:string,_scheme:string,_label:string>>, "
     "_corrupt_record string"
@@ -60,7 +64,22 @@ def repair_item(raw: Column) -> Column:
     return F.array_join(F.transform(parts, fix), CDATA_OPEN)
 
 
+def _numeric_references(text: Column) -> Column:
+    """Replace ``&#38;`` and ``&#x26;`` by their characters; codes that are no character stay out."""
+    reference = r"&#(x[0-9a-fA-F]{1,6}|[0-9]{1,7});"
+
+    def char(piece: Column, code: Column) -> Column:
+        digits = F.when(code.startswith("x"), F.substring(code, 2, 6)).otherwise(F.conv(code, 10, 16))
+        number = F.conv(digits, 16, 10).cast("long")
+        known = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
+        return F.concat(piece, F.when(known, F.decode(F.unhex(F.lpad(digits, 8, "0")), "UTF-32")).otherwise(""))
+
+    joined = F.zip_with(F.split(text, reference), F.regexp_extract_all(text, F.lit(reference), 1), lambda piece, code: char(piece, F.coalesce(code, F.lit("0"))))
+    return F.when(text.contains("&#"), F.array_join(joined, "")).otherwise(text)
+
+
 def _unescape(text: Column) -> Column:
+    text = _numeric_references(text)
     for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&")):
         text = F.replace(text, F.lit(entity), F.lit(char))
     return text
@@ -68,27 +87,41 @@ def _unescape(text: Column) -> Column:
 
 def media_content(raw: Column) -> Column:
     """Attribute maps of each ``media:content`` element, NULL when there is none."""
-    tags = F.regexp_extract_all(raw, F.lit(r"<media:content\b([^>]*?)/?>"), 1)
-    maps = F.transform(
-        tags,
-        lambda t: F.map_from_arrays(
-            F.regexp_extract_all(t, F.lit(r"""([\w:.\-]+)\s*=\s*"[^"]*\""""), 1),
-            F.transform(F.regexp_extract_all(t, F.lit(r"""[\w:.\-]+\s*=\s*"([^"]*)\""""), 1), _unescape),
-        ),
-    )
+    markup = F.regexp_replace(raw, "(?s)" + _CDATA, "")
+    tags = F.regexp_extract_all(markup, F.lit(r"""<media:content\b((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""), 1)
+    attribute = r"""([\w:.\-]+)\s*=\s*("[^"]*"|'[^']*')"""
+
+    def value(quoted: Column) -> Column:
+        return _unescape(F.substring(quoted, F.lit(2), F.length(quoted) - 2))
+
+    def attributes(tag: Column) -> Column:
+        names = F.regexp_extract_all(tag, F.lit(attribute), 1)
+        values = F.transform(F.regexp_extract_all(tag, F.lit(attribute), 2), value)
+        pairs = F.zip_with(names, values, lambda name, text: F.struct(name.alias("name"), text.alias("text")))
+        # A map takes each name once; an item that repeats an attribute is malformed and set aside later.
+        return F.map_from_entries(F.filter(pairs, lambda pair, i: F.array_position(names, pair["name"]) == i + 1))
+
+    maps = F.transform(tags, attributes)
     return F.when(F.size(maps) > 0, maps)
 
 
 def _link(links: Column) -> Column:
     alternate = F.filter(links, lambda l: l["_href"].isNotNull() & (l["_rel"].isNull() | (l["_rel"] == "alternate")))
-    return F.coalesce(F.get(alternate, 0)["_href"], F.get(links, 0)["_VALUE"])
+    first = F.get(links, 0)
+    text = F.when((F.size(links) > 0) & first["_href"].isNull(), F.coalesce(first["_VALUE"], F.lit("")))
+    return F.coalesce(F.get(alternate, 0)["_href"], text)
+
+
+def _author(authors: Column) -> Column:
+    first = F.get(authors, 0)
+    return F.coalesce(first["_VALUE"], first["name"], F.when(F.size(authors) > 0, F.lit("")))
 
 
 def _tags(categories: Column) -> Column:
     return F.transform(
         categories,
         lambda c: F.struct(
-            F.coalesce(c["_term"], c["_VALUE"]).alias("term"),
+            F.coalesce(c["_term"], c["_VALUE"], F.lit("")).alias("term"),
             F.coalesce(c["_domain"], c["_scheme"]).alias("scheme"),
             c["_label"].alias("label"),
         ),
@@ -122,7 +155,9 @@ def split_items(polls: DataFrame, tasks: int | None = None) -> DataFrame:
     tasks = tasks or parse_tasks(polls.sparkSession)
     ok = polls.where(F.col("body").isNotNull() & F.col("http_status").between(200, 299))
     ok = ok.select("poll_id", "source", "fetched_at", "body").repartition(tasks, "poll_id").distinct()
-    text = F.regexp_replace(F.decode("body", "UTF-8"), "^\ufeff", "")
+    stored = F.col("body").cast("string")
+    text = F.when(F.is_valid_utf8(stored), stored).otherwise(F.decode("body", "ISO-8859-1"))
+    text = F.regexp_replace(text, "^\ufeff", "")
     return ok.select(
         "poll_id",
         "source",
@@ -146,7 +181,7 @@ def parse_items(items: DataFrame) -> DataFrame:
         _link(x["link"]).alias("link"),
         F.coalesce(x["description"], x["summary"]).alias("summary"),
         F.coalesce(x["pubDate"], x["published"]).alias("published"),
-        F.coalesce(x["author"]["_VALUE"], x["author"]["name"], x.getField("dc:creator")).alias("author"),
+        F.coalesce(_author(x["author"]), x.getField("dc:creator")).alias("author"),
         F.coalesce(x["guid"], x["id"]).alias("id"),
         _tags(x["category"]).cast(TAG_TYPE).alias("tags"),
         media_content(F.col("fixed")).cast(MEDIA_TYPE).alias("media_content"),

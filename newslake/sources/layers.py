@@ -30,12 +30,18 @@ def delete_path(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read ``path``, or ``None`` when nothing has been written there yet."""
+def read_parquet_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """Read ``path``, or ``None`` when nothing has been written there yet.
+
+    With ``schema``, columns and partition values have its types and no file is opened to
+    learn them.  Without one, the columns of all files are merged.
+    """
     if not path_exists(spark, path):
         return None
+    if schema:
+        return spark.read.schema(schema).parquet(path)
     try:
-        return spark.read.parquet(path)
+        return spark.read.option("mergeSchema", "true").parquet(path)
     except AnalysisException as err:
         if err.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
@@ -54,9 +60,12 @@ class Layer:
     root: str
     partition_by: tuple[str, ...]
     legacy: tuple[str, ...] = field(default_factory=tuple)
+    # Columns of the rows under ``root``, as DDL; older tables keep their own.
+    schema: str | None = None
 
     def parts(self, spark: SparkSession) -> list[DataFrame]:
-        found = [read_parquet_if_exists(spark, p) for p in (*self.legacy, self.root)]
+        found = [read_parquet_if_exists(spark, p) for p in self.legacy]
+        found.append(read_parquet_if_exists(spark, self.root, self.schema))
         return [df for df in found if df is not None]
 
     def read(self, spark: SparkSession, conform: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:

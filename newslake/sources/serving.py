@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newslake.schemas import SERVING, ddl
 from newslake.sources.layers import partition_for_write, read_parquet_if_exists
 
 
@@ -61,8 +62,8 @@ class ParquetServingTable:
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         out = None
-        for path in (*self.legacy, self.root):
-            df = read_parquet_if_exists(spark, path)
+        for path, schema in (*((old, None) for old in self.legacy), (self.root, ddl(SERVING))):
+            df = read_parquet_if_exists(spark, path, schema)
             if df is not None:
                 out = df if out is None else out.unionByName(df, allowMissingColumns=True)
         return out
