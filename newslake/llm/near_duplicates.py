@@ -11,7 +11,9 @@ the document's length.
 Signatures are cut into bands; documents that agree in a band meet in a bucket.  To keep
 the work linear in a bucket's size, members are compared with the bucket's most central
 member.  Where a bucket still holds several groups, each member is compared with those
-of other groups that its signature is closest to.  Links are then decided on the texts.
+of other groups that its signature is closest to.  That is repeated with the groups found
+so far and more partners each time, until no bucket holds a likely pair of two groups that
+was not compared.  Links are always decided on the texts.
 """
 
 from __future__ import annotations
@@ -33,8 +35,10 @@ from newslake.sources.tables import read_table
 THRESHOLD = 0.8
 BANDS, ROWS = 20, 5
 COORDINATES = BANDS * ROWS
-# Members of a bucket whose signatures are compared at a time, and partners named for each.
-BLOCK_ROWS, PARTNERS = 1_000, 3
+# Members of a bucket whose signatures are compared at a time.
+BLOCK_ROWS = 1_000
+# Partners named for each member in the first pass, and how many times more in each further one.
+PARTNERS, MORE_PARTNERS = 3, 8
 # How far below the threshold an estimate may lie for the texts to be compared: three standard errors.
 MARGIN = 0.12
 
@@ -105,15 +109,19 @@ def _bands(batches):
         yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), BANDS)[used], "bucket": key.reshape(-1).view(np.int64)[used]})
 
 
-def _closest_partners(group: pd.DataFrame) -> pd.DataFrame:
-    """For two blocks of some buckets, each member's closest members of other components by signature."""
+def _closest_partners(group: pd.DataFrame, most: int) -> pd.DataFrame:
+    """For two blocks of some buckets, each member's ``most`` closest likely partners of other components.
+
+    A bucket in which a member has more of them than that also gets a row of its own,
+    without a pair.
+    """
     group = group.sort_values("bucket", kind="stable")
     same = group["left"].iat[0] == group["right"].iat[0]
     first = group["block"].to_numpy() == group["left"].iat[0]
     ids, component, bucket = (group[c].to_numpy() for c in ("id", "component", "bucket"))
     values = np.frombuffer(b"".join(group["signature"]), np.uint32).reshape(-1, COORDINATES)
     edges = np.flatnonzero(np.diff(bucket)) + 1
-    found = []
+    found, unfinished = [], []
     for start, end in zip([0, *edges], [*edges, len(ids)], strict=True):
         rows = slice(start, end)
         apart = component[rows, None] != component[None, rows]
@@ -127,12 +135,16 @@ def _closest_partners(group: pd.DataFrame) -> pd.DataFrame:
             part = values[rows, column : column + step]
             agree += (part[:, None] == part[None]).sum(axis=2, dtype=np.uint8)
         agree[~apart] = 0
-        partners = np.argsort(agree, axis=1)[:, -PARTNERS:]
+        partners = np.argsort(agree, axis=1)[:, -most:]
         row, column = np.repeat(np.arange(end - start), partners.shape[1]), partners.reshape(-1)
-        likely = agree[row, column] >= COORDINATES * (THRESHOLD - MARGIN)
+        enough = COORDINATES * (THRESHOLD - MARGIN)
+        likely = agree[row, column] >= enough
         found.append(np.sort(np.stack([ids[rows][row[likely]], ids[rows][column[likely]]]), axis=0))
+        if ((agree >= enough).sum(axis=1) > most).any():
+            unfinished.append(bucket[start])
     pairs = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=1)
-    return pd.DataFrame({"a": pairs[0], "b": pairs[1]})
+    named = pd.DataFrame({"a": pairs[0], "b": pairs[1]}, dtype="Int64")
+    return pd.concat([named, pd.DataFrame({"unfinished": unfinished}, dtype="Int64")]).reindex(columns=["a", "b", "unfinished"]).astype("Int64")
 
 
 def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
@@ -157,6 +169,29 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return staged(pairs.join(a, "a").join(b, "b").mapInPandas(_similar_pairs, "a long, b long"), "text-links")
 
 
+def _likely_pairs(entries: DataFrame, groups: DataFrame, signatures: DataFrame, most: int) -> DataFrame:
+    """What :func:`_closest_partners` finds in the buckets of ``entries`` that hold several groups."""
+    grouped = entries.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = grouped.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    mixed = staged(mixed.where("low < high"), "mixed-buckets")
+    # Small buckets share a group, so that each group has about as many rows as a block.
+    groups_of_buckets = (mixed.agg(F.sum("size")).first()[0] or 0) // BLOCK_ROWS + 1
+    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
+    return staged(
+        grouped.join(mixed, "bucket")
+        .join(signatures.select("id", "signature").dropDuplicates(["id"]), "id")
+        .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("left", F.least("block", "other"))
+        .withColumn("right", F.greatest("block", "other"))
+        .groupBy(F.pmod("bucket", F.lit(groups_of_buckets)), "left", "right")
+        .applyInPandas(lambda group: _closest_partners(group, most), "a long, b long, unfinished long"),
+        "likely-pairs",
+    )
+
+
 def near_duplicate_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Groups of documents that are equal or at least 0.8 similar in five-word shingles.
 
@@ -188,28 +223,18 @@ def near_duplicate_documents(docs: DataFrame, id_column: str = "doc_id", text_co
     met = staged(texts.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "met-texts")
     links = _links(pairs, met)
 
-    groups = connected_components(links).withColumnRenamed("node", "id")
-    grouped = shared.select("id", "bucket").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = grouped.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
-    )
-    mixed = staged(mixed.where("low < high"), "mixed-buckets")
-    # Small buckets share a group, so that each group has about as many rows as a block.
-    groups_of_buckets = (mixed.agg(F.sum("size")).first()[0] or 0) // BLOCK_ROWS + 1
-    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
-    candidates = (
-        grouped.join(mixed, "bucket")
-        .join(signatures.select("id", "signature").dropDuplicates(["id"]), "id")
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumn("left", F.least("block", "other"))
-        .withColumn("right", F.greatest("block", "other"))
-        .groupBy(F.pmod("bucket", F.lit(groups_of_buckets)), "left", "right")
-        .applyInPandas(_closest_partners, "a long, b long")
-    )
-    more = _links(candidates.distinct().join(pairs, ["a", "b"], "left_anti"), met)
-
-    classes = connected_components(links.union(more)).select(F.col("node").alias("class"), "component")
+    groups = connected_components(links)
+    unfinished, partners = shared.select("id", "bucket"), PARTNERS
+    while not unfinished.isEmpty():
+        found = _likely_pairs(unfinished, groups.withColumnRenamed("node", "id"), signatures, partners)
+        more = staged(found.where("a IS NOT NULL").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"), "pairs")
+        # Buckets whose likely pairs were all named are done: groups only ever merge.
+        unfinished = staged(unfinished.join(found.select(F.col("unfinished").alias("bucket")).distinct(), "bucket", "left_semi"), "unfinished")
+        pairs, partners = pairs.union(more), partners * MORE_PARTNERS
+        links = links.union(_links(more, met))
+        groups = connected_components(links)
+
+    classes = groups.select(F.col("node").alias("class"), "component")
     return members.join(classes, "class", "left").select(
         F.col("id").alias("doc_id"),
         F.coalesce("component", "class").alias("class_id"),

@@ -80,6 +80,18 @@ def test_odd_rows_and_a_group_around_one_text(spark):
     assert near_duplicate_documents(df.limit(0)).count() == 0
 
 
+def test_links_among_many_texts_just_too_far_apart(spark):
+    # Word texts made up for the test: copies of one text with three of 40 places rewritten.  Only
+    # the few copies that share two places are similar enough; all others seem so by signature.
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(80):
+        places = rng.choice(40, 3, replace=False) * 5 + 2
+        rows.append((i, " ".join(f"x{i}" if n in places else f"w{n}" for n in range(200))))
+    assert len(set(groups_by_brute_force(rows).values())) > 40
+    check(near_duplicate_documents(spark.createDataFrame(rows, "doc_id long, text string")), rows)
+
+
 def test_sample_documents(spark):
     rows = [tuple(r) for r in read_table(spark, scale_dir("sf0.01"), "documents").select("doc_id", "text").collect()]
     check(duplicate_documents(spark, scale_dir("sf0.01")), rows)
