@@ -9,6 +9,7 @@ winner, and a text about as near to a second codeword is flagged as ambiguous.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -25,6 +26,7 @@ from newslake.sources.tables import read_table
 UNKNOWN = "und"
 # Texts of each language that the classifiers are fitted on, picked by hash.
 TEXTS_PER_LANGUAGE = 600
+# Code bits for up to four languages; more languages get more.
 BITS = 15
 HASH_BITS = 16
 AMBIGUOUS_BELOW = 0.6
@@ -43,15 +45,23 @@ def _trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashed, np.cumsum([0, *(len(t) + 2 for t in texts[:-1])])
 
 
-def codewords(languages: int, bits: int = BITS, seed: int = 4) -> np.ndarray:
+def code_bits(languages: int) -> int:
+    """Length of the codewords, in proportion to the logarithm of the number of languages."""
+    return math.ceil(BITS * max(1.0, math.log2(max(1, languages)) / 2))
+
+
+def codewords(languages: int, seed: int = 4) -> np.ndarray:
     """One row of +1 and -1 per language, as far apart as many random draws find; no bit is constant."""
-    rng, best, apart = np.random.default_rng(seed), None, -1
-    for _ in range(2000):
+    rng, best, apart, bits = np.random.default_rng(seed), None, -1, code_bits(languages)
+    for _ in range(max(20, min(2000, 100_000 // languages))):
         code = rng.choice([-1, 1], size=(languages, bits))
         constant = np.flatnonzero(np.abs(code.sum(axis=0)) == languages)
         if languages > 1:
             code[rng.integers(languages, size=len(constant)), constant] *= -1
-        distance = min((int((a != b).sum()) for i, a in enumerate(code) for b in code[:i]), default=0)
+        signs = code.astype(np.float32)
+        alike = signs @ signs.T
+        np.fill_diagonal(alike, -bits)
+        distance = int(bits - alike.max()) // 2
         if distance > apart:
             best, apart = code, distance
         if languages == 1:
@@ -97,10 +107,11 @@ def train_language_model(texts: list[str], languages: list[str]) -> LanguageMode
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], *(np.zeros(0),) * 4)
+    place = {name: i for i, name in enumerate(names)}
     counts = np.ones((len(names), 1 << HASH_BITS)) * 0.05
     for name, text in zip(languages, texts, strict=True):
         hashed, _ = _trigrams([text.encode("utf-8", "replace")])
-        counts[names.index(name)] += np.bincount(hashed, minlength=1 << HASH_BITS) / np.sqrt(len(hashed))
+        counts[place[name]] += np.bincount(hashed, minlength=1 << HASH_BITS) / np.sqrt(len(hashed))
     shares = counts / counts.sum(axis=1, keepdims=True)
     code = codewords(len(names))
     sides = [np.stack([shares[code[:, bit] == side].mean(axis=0) if (code[:, bit] == side).any() else shares.mean(axis=0) for bit in range(code.shape[1])]) for side in (1, -1)]
@@ -108,13 +119,13 @@ def train_language_model(texts: list[str], languages: list[str]) -> LanguageMode
     weights[0] = 0
     model = LanguageModel(names, code, weights, np.ones(code.shape[1]), np.ones(code.shape[1]))
     margins = np.concatenate([model.margins(chunk) for _, chunk in text_chunks(texts)])
-    truth = code[[names.index(name) for name in languages]]
+    truth = code[[place[name] for name in languages]]
     right = (np.sign(margins) == truth).mean(axis=0).clip(0.5, 0.999)
     return LanguageModel(names, code, weights, 3 / np.abs(margins).mean(axis=0).clip(1e-6), np.log(right / (1 - right)) / 4)
 
 
 def language_model(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> LanguageModel:
-    """A model of the languages that ``docs`` are marked with, from a bounded sample of them."""
+    """A model of the languages that ``docs`` are marked with, from a bounded sample of each."""
     rows = docs.select(
         F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("class")
     )

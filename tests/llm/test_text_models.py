@@ -4,7 +4,7 @@ import zlib
 
 import numpy as np
 
-from newslake.llm.language import document_languages, identify_languages, train_language_model
+from newslake.llm.language import document_languages, identify_languages, language_model, train_language_model
 from newslake.llm.quality import chain_marginals, document_quality, quality_model, score_quality
 from newslake.sources.tables import read_table
 from tests.conftest import scale_dir
@@ -21,6 +21,22 @@ def test_languages_of_held_out_documents(spark):
     assert len(held_out) > 100 and np.mean(held_out) > 0.97
 
 
+def test_every_marked_language_is_learned(spark):
+    # Languages made up for the test: each has letter frequencies and words of its own.
+    rng = np.random.default_rng(6)
+    rows = []
+    for language in range(90):
+        letters = rng.dirichlet(np.full(26, 0.5))
+        words = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), rng.integers(2, 9), p=letters)) for _ in range(200)]
+        rows += [(len(rows) + i, " ".join(rng.choice(words, 80)), f"l{language:02}") for i in range(12)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_model(df.where("doc_id % 4 > 0"))
+    assert len(model.languages) == 90
+    found = identify_languages(df.where("doc_id % 4 = 0"), model).collect()
+    assert np.mean([r.lang_pred == r.lang for r in found]) > 0.97
+    assert np.mean([r.ambiguous for r in found]) < 0.05
+
+
 def test_languages_of_odd_texts(spark):
     df = spark.createDataFrame([(i, t, 9.0) for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string, score double")
     model = train_language_model(["the cat and the dog", "le chat et le chien"] * 3, ["en", "fr"] * 3)
