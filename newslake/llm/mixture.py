@@ -71,15 +71,19 @@ def raked_weights(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
 
 def sampling_rates(
-    docs: DataFrame, text_column: str = "text", targets: dict[str, DataFrame] | None = None, seed: int = 0
+    docs: DataFrame,
+    text_column: str = "text",
+    targets: dict[str, DataFrame] | None = None,
+    seed: int = 0,
+    id_column: str = "doc_id",
 ) -> DataFrame:
     """``docs`` with topic, tokens, rate and sampled, calibrated to target shares of tokens.
 
     ``targets`` maps any of source, lang and topic to a table of value and share; margins
     without one aim at tempered shares.  ``rate`` is the probability that a document is
-    kept, 1 in the most wanted cell, and ``sampled`` draws it by a hash of the whole row's
-    source, language and text, so a rerun keeps the same documents and equal rows stay
-    together.  A null text counts as empty.  Rows and other columns stay; columns of those
+    kept, 1 in the most wanted cell, and ``sampled`` draws it by a hash of the row's id,
+    source, language and whole text, so a rerun keeps the same documents and copies of a
+    text are drawn one by one.  Only equal rows without an id stay together.  A null text counts as empty.  Rows and other columns stay; columns of those
     four names are replaced, but for a topic column, which is used where there is one.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
@@ -92,7 +96,8 @@ def sampling_rates(
     most = weights.agg(F.max("weight")).first()[0] or 1.0
     rates = weights.select(*(F.col(m).alias(f"_{m}") for m in MARGINS), (F.col("weight") / most).alias("rate"))
     same_cell = [rows[m].eqNullSafe(rates[f"_{m}"]) for m in MARGINS]
-    drawn = F.pmod(F.xxhash64("source", "lang", text, F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
+    own = [id_column] if id_column in docs.columns else []
+    drawn = F.pmod(F.xxhash64(*own, "source", "lang", text, F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
     joined = rows.join(rates, same_cell).drop(*(f"_{m}" for m in MARGINS))
     return joined.withColumn("sampled", drawn < F.col("rate"))
 

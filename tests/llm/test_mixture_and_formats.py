@@ -33,6 +33,15 @@ def test_sampled_documents_follow_the_rates(spark):
         assert abs(sum(r.tokens * r.rate for r in rows if r.lang == language) / expected - 0.25) < 0.01
 
 
+def test_copies_of_a_text_are_drawn_one_by_one(spark):
+    rows = [(i, "the same text", "en", "a") for i in range(2000)] + [(2000 + i, f"text {i}", "fr", "a") for i in range(2000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    lang = spark.createDataFrame([("en", 0.3), ("fr", 0.7)], "value string, share double")
+    copies = [r for r in sampling_rates(df, targets={"lang": lang}).collect() if r.lang == "en"]
+    assert 0.2 < copies[0].rate < 0.8
+    assert abs(np.mean([r.sampled for r in copies]) - copies[0].rate) < 0.05
+
+
 def test_odd_rows_get_rates(spark):
     rows = [(1, None, None, None, 5), (1, None, None, None, 5), (2, "", "en", "a", 5), (3, "x" * 100_000, "en", None, 5)]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, rate int")
