@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = 5
-# One shingle in so many is kept.
-SCALE = 8
+# One shingle in so many is kept; texts of a few dozen words need this many to stay comparable.
+SCALE = 2
 _LIMIT = -(1 << 63) + (1 << 64) // SCALE
 
 

@@ -93,3 +93,15 @@ def test_sketches_estimate_containment(spark):
     assert all(near[i, i] == 1 for i in range(len(texts)))
     assert near[0, 1] == near[0, 2] == near[3, 4] == 1 and near[0, 3] == near[3, 5] == 0
     assert near[5, 6] == 1 and near[5, 7] > 0.97 and near[6, 7] == 1
+
+
+def test_sketches_of_short_edited_texts_stay_close(spark):
+    rng = np.random.default_rng(12)
+    rows = []
+    for i in range(200):
+        words = [f"w{n}" for n in rng.integers(5000, size=rng.integers(20, 51))]
+        kept = len(words) * 3 // 4
+        rows.append((i, " ".join(words), " ".join(words[:kept] + [f"new{n}" for n in range(len(words) - kept)])))
+    df = with_sketch(with_sketch(spark.createDataFrame(rows, "id int, text string, edited string")), "edited", "edited_sketch")
+    near = [r[0] for r in df.select(containment(F.col("sketch"), F.col("edited_sketch"))).collect()]
+    assert min(near) > 0 and 0.6 < np.mean(near) < 0.85
