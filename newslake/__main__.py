@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from newslake.plans import pipeline
 from newslake.session import build_session, ship_package
 
-JOB_MODULES = ("dashboards", "reports", "approx", "pipeline", "maintenance", "sentiment", "ingest", "streams")
+JOB_MODULES = ("dashboards", "reports", "approx", "pipeline", "maintenance", "corrections", "stories", "sentiment", "ingest", "streams")
 
 
 def find_job(name: str):

@@ -10,7 +10,8 @@ executor recomputes nothing), then appends it.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,24 +20,31 @@ from newslake import DEFAULT_TZ, schemas
 from newslake.functions.dates import local_date, parse_load_date, parse_load_time, parse_published
 from newslake.functions.identity import stable_id
 from newslake.functions.sentiment import default_scorer
-from newslake.functions.tags import tag_terms
-from newslake.functions.text import analysis_text, nulls_for_nan
-from newslake.operators.entries import stringify_columns
+from newslake.functions.tags import list_as_json, tag_terms
+from newslake.functions.text import analysis_text, nan_to_null, nulls_for_nan
+from newslake.operators.entries import flatten_entries, stringify_columns
 from newslake.operators.incremental import keep_first, new_rows_only
+from newslake.operators.withdrawals import WITHDRAWALS, without_withdrawn
 from newslake.session import new_run_folder
 from newslake.sources import feed_parser
 from newslake.sources.layers import Layer, conform, read_parquet_if_exists, stage_counted
 from newslake.sources.serving import JdbcServingTable, ParquetServingTable
 from newslake.sources.tables import read_table, table_path
+from newslake.sources.versions import current_layout, rewrite_parts, switch_layout
 
 RUN_TS = "2024-04-01 04:30:00+00:00"
 # Where a malformed item came from, and its text.
 QUARANTINE = "poll_id bigint, entry_pos int, source string, raw string"
+LAYERS = ("bronze", "silver", "gold", "serving")
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Where each layer lives, the serving table, and a working folder for staged batches."""
+    """Where each layer lives, the serving table, and a working folder for staged batches.
+
+    Rewrites move layers to new folders (see :mod:`newslake.sources.versions`); every stage
+    starts from :meth:`current`, which knows where they are now.
+    """
 
     bronze: Layer
     silver: Layer
@@ -44,6 +52,16 @@ class Lake:
     serving: ParquetServingTable | JdbcServingTable
     quarantine: str
     work: str
+    root: str
+
+    @property
+    def versions(self) -> str:
+        return f"{self.root}/_versions"
+
+    @property
+    def withdrawals(self) -> str:
+        """Stories that no stage may bring back."""
+        return f"{self.root}/withdrawals"
 
     @classmethod
     def at(cls, root: str, legacy_dir: str | None = None) -> "Lake":
@@ -53,14 +71,60 @@ class Lake:
             return (table_path(legacy_dir, name),) if legacy_dir else ()
 
         return cls(
-            bronze=Layer(f"{root}/bronze", ("load_date", "source"), old("bronze_entries"), schemas.ddl(schemas.BRONZE)),
+            bronze=Layer(f"{root}/bronze", ("load_date", "source"), old("bronze_entries"), schemas.ddl(schemas.BRONZE_STORED)),
             silver=Layer(f"{root}/silver", ("transform_date",), old("silver_entries"), schemas.ddl(schemas.SILVER)),
             gold=Layer(f"{root}/gold", ("transform_date",), old("gold_entries"), schemas.ddl(schemas.GOLD)),
             serving=ParquetServingTable(f"{root}/news_data", old("news_data")),
             quarantine=f"{root}/quarantine",
             work=f"{root}/_staging",
+            root=root,
         )
 
+    def current(self, spark: SparkSession) -> "Lake":
+        """The lake with every layer where the last rewrite left it."""
+        _, layout = current_layout(spark, self.versions)
+        moved = {
+            name: replace(getattr(self, name), root=paths["root"], legacy=tuple(paths["legacy"])) for name, paths in layout.items()
+        }
+        return replace(self, **moved)
+
+    def rewrite(self, spark: SparkSession, changes: dict[str, Callable[[DataFrame], DataFrame | None]]) -> None:
+        """Change stored rows of several layers, then switch to all of them in one step.
+
+        Each function takes a stored part of its layer and returns its new rows, or ``None``
+        to leave it as it is.
+        """
+        now = self.current(spark)
+        tables = {name: getattr(now, name) for name in changes}
+        sql = [name for name, table in tables.items() if isinstance(table, JdbcServingTable)]
+        new = {name: rewrite_parts(spark, tables[name], changes[name], self._new_folder(name)) for name in changes if name not in sql}
+        self._switch(spark, {name: layer for name, layer in new.items() if layer != tables[name]})
+        for name in sql:  # a database switches its own table
+            tables[name].rewrite(spark, changes[name], self.staging(name))
+
+    def replace_layer(self, spark: SparkSession, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of layer ``name``."""
+        layer = replace(getattr(self, name), root=self._new_folder(name), legacy=())
+        layer.append(rows)
+        self._switch(spark, {name: layer})
+
+    def adopt(self, spark: SparkSession, name: str, path: str) -> None:
+        """Make the table stored at ``path`` the whole content of layer ``name``; later runs append beside it."""
+        self._switch(spark, {name: replace(getattr(self, name), root=self._new_folder(name), legacy=(path,))})
+
+    def _new_folder(self, name: str) -> str:
+        return f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"
+
+    def _switch(self, spark: SparkSession, layers: dict) -> None:
+        if layers:
+            number, layout = current_layout(spark, self.versions)
+            moved = {name: {"root": layer.root, "legacy": list(layer.legacy)} for name, layer in layers.items()}
+            switch_layout(spark, self.versions, number + 1, layout | moved)
+
+    def withdrawn(self, spark: SparkSession) -> DataFrame | None:
+        """The stored withdrawals, ``None`` if there are none."""
+        return read_parquet_if_exists(spark, self.withdrawals, WITHDRAWALS)
+
     def staging(self, label: str) -> str:
         return f"{self.work}/{label}-{uuid.uuid4().hex[:12]}"
 
@@ -78,16 +142,28 @@ def _run_instant(run_ts: str | None):
 
 # ---------------------------------------------------------------- conforming
 
-def conform_bronze(df: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+def conform_bronze(df: DataFrame, tz: str = DEFAULT_TZ, schema=schemas.BRONZE) -> DataFrame:
     """Bronze rows in the typed bronze shape; stored ``nan`` text becomes NULL."""
     typed = conform(
         df,
-        schemas.BRONZE,
+        schema,
         {"load_date_time": lambda c: parse_load_time(c, tz), "load_date": parse_load_date},
     )
     return nulls_for_nan(typed)
 
 
+def unify_bronze_rows(df: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Bronze rows as stored today; older ones keep their further columns in ``extras`` and lists become JSON."""
+    if "extras" in df.columns:
+        return df.select(*schemas.names(schemas.BRONZE_STORED))
+    flat = stringify_columns(flatten_entries(df), keep=("load_date_time", "load_date"))
+    others = [name for name in flat.columns if name not in schemas.names(schemas.BRONZE)]
+    fields = F.array(*[F.struct(F.lit(name), nan_to_null(F.col(f"`{name}`"))) for name in others])
+    extras = F.map_filter(F.map_from_entries(fields.cast("array<struct<key:string,value:string>>")), lambda _, value: value.isNotNull())
+    flat = flat.withColumns({name: list_as_json(F.col(name)) for name in ("tags", "media_content") if name in flat.columns})
+    return conform_bronze(flat.withColumn("extras", extras), tz, schemas.BRONZE_STORED)
+
+
 def conform_silver(df: DataFrame) -> DataFrame:
     return conform(df, schemas.SILVER)
 
@@ -108,8 +184,9 @@ def to_bronze(entries: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
         "unique_id", "source", "title", "link", "summary", "published", "author", "id", "tags", "media_content",
         F.col("fetched_at").alias("load_date_time"),
         local_date(F.col("fetched_at"), tz).alias("load_date"),
+        "extras",
     )
-    return stringify_columns(shaped, keep=("load_date_time", "load_date"))
+    return stringify_columns(shaped, keep=("load_date_time", "load_date", "extras"))
 
 
 def to_silver(bronze: DataFrame, run_ts: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -177,6 +254,7 @@ def bronze_stage(spark: SparkSession, polls: DataFrame, lake: Lake, tz: str = DE
     Items that are not well-formed XML go to the quarantine with their poll
     and position.
     """
+    lake = lake.current(spark)
     tasks = feed_parser.parse_tasks(spark, polls.count())
     items = feed_parser.parse_items(feed_parser.split_items(polls, tasks))
     parsed, seen = stage_counted(spark, items, lake.staging("parsed"), corrupt=F.col("corrupt"))
@@ -186,7 +264,7 @@ def bronze_stage(spark: SparkSession, polls: DataFrame, lake: Lake, tz: str = DE
         if held is not None:
             corrupt = corrupt.join(held.select("poll_id", "entry_pos"), ["poll_id", "entry_pos"], "left_anti")
         corrupt.write.mode("append").parquet(lake.quarantine)
-    entries = feed_parser.entries(parsed)
+    entries = without_withdrawn(feed_parser.entries(parsed, ("extras",)), lake.withdrawn(spark))
     new = new_rows_only(entries, lake.bronze.ids(spark), batch_keys=seen["rows"] - seen["corrupt"])
     first = keep_first(new, "unique_id", ["fetched_at", "poll_id", "entry_pos"])
     batch, seen = stage_counted(spark, to_bronze(first, tz), lake.staging("bronze"))
@@ -201,10 +279,11 @@ def silver_stage(spark: SparkSession, lake: Lake, run_ts: str = RUN_TS, tz: str
 
     Only bronze partitions holding ids silver lacks are read in full.
     """
+    lake = lake.current(spark)
     new = lake.bronze.pending(spark, lake.silver.ids(spark), lambda df: conform_bronze(df, tz))
     if new is None:
         return StageResult("silver", spark.createDataFrame([], schemas.ddl(schemas.SILVER)), 0)
-    first = keep_first(new, "unique_id", ["load_date_time"])
+    first = keep_first(without_withdrawn(new, lake.withdrawn(spark)), "unique_id", ["load_date_time"])
     batch, seen = stage_counted(spark, to_silver(first, run_ts, tz), lake.staging("silver"))
     appended = seen["rows"]
     if appended:
@@ -216,10 +295,11 @@ def gold_stage(
     spark: SparkSession, lake: Lake, run_ts: str = RUN_TS, scorer=None, tz: str = DEFAULT_TZ
 ) -> StageResult:
     """Score every silver entry whose id gold lacks; only new rows reach the model."""
+    lake = lake.current(spark)
     new = lake.silver.pending(spark, lake.gold.ids(spark), conform_silver)
     if new is None:
         return StageResult("gold", spark.createDataFrame([], schemas.ddl(schemas.GOLD)), 0)
-    first = keep_first(new, "unique_id", ["load_date_time"])
+    first = keep_first(without_withdrawn(new, lake.withdrawn(spark)), "unique_id", ["load_date_time"])
     scorer = scorer or default_scorer(spark)
     batch, seen = stage_counted(spark, to_gold(first, run_ts, scorer, tz), lake.staging("gold"))
     appended = seen["rows"]
@@ -230,10 +310,11 @@ def gold_stage(
 
 def publish_stage(spark: SparkSession, lake: Lake, tz: str = DEFAULT_TZ) -> StageResult:
     """Append every gold row whose id the serving table lacks, repeats included."""
+    lake = lake.current(spark)
     new = lake.gold.pending(spark, lake.serving.ids(spark), conform_gold)
     if new is None:
         return StageResult("serving", spark.createDataFrame([], schemas.ddl(schemas.SERVING)), 0)
-    rows = to_serving(new, tz)
+    rows = to_serving(without_withdrawn(new, lake.withdrawn(spark)), tz)
     batch, seen = stage_counted(spark, rows, lake.staging("serving"))
     appended = seen["rows"]
     if appended:
@@ -278,7 +359,7 @@ def corrupt_feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append unseen parsed entries to bronze; returns the appended rows."""
     lake = _lake(spark, data_dir, "load-bronze")
-    return bronze_stage(spark, read_table(spark, data_dir, "feed_polls"), lake).rows
+    return bronze_stage(spark, read_table(spark, data_dir, "feed_polls"), lake).rows.select(*schemas.names(schemas.BRONZE))
 
 
 def load_silver(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS) -> DataFrame:
@@ -327,13 +408,13 @@ def run_until_stable(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS, m
     return counts_frame(spark, rows, "run int, layer string, rows_appended bigint")
 
 
-def rebuild_silver(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS) -> DataFrame:
-    """Recompute silver from all of bronze into a new silver root; returns its rows."""
-    lake = Lake.at(new_run_folder(spark, "rebuild-silver"))
-    bronze = conform_bronze(read_table(spark, data_dir, "bronze_entries"))
+def rebuild_silver(spark: SparkSession, data_dir: str, run_ts: str = RUN_TS, lake: Lake | None = None) -> DataFrame:
+    """Recompute silver from all of bronze and replace the layer by it; returns its rows."""
+    lake = lake or _lake(spark, data_dir, "rebuild-silver")
+    bronze = lake.current(spark).bronze.read(spark, conform_bronze)
     first = keep_first(bronze, "unique_id", ["load_date_time"])
-    lake.silver.append(to_silver(first, run_ts))
-    return lake.silver.read(spark, conform_silver)
+    lake.replace_layer(spark, "silver", to_silver(first, run_ts))
+    return lake.current(spark).silver.read(spark, conform_silver)
 
 
 _SERVING_COLUMNS = """unique_id, source, title, link, summary, author, media_content, load_date_time, load_date,

@@ -6,6 +6,9 @@ BRONZE = (
     ("tags", "string"), ("media_content", "string"), ("load_date_time", "timestamp"), ("load_date", "date"),
 )
 
+# As stored: with every further text field that a feed sent, by its name there.
+BRONZE_STORED = BRONZE + (("extras", "map<string,string>"),)
+
 SILVER = (
     ("unique_id", "string"), ("source", "string"), ("title", "string"), ("link", "string"),
     ("summary", "string"), ("author", "string"), ("media_content", "string"), ("tags", "string"),

@@ -105,6 +105,41 @@ def media_content(raw: Column) -> Column:
     return F.when(F.size(maps) > 0, maps)
 
 
+# A comment, or a child element with its name, attributes and content.
+_TAG = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+_CHILD = rf"(?s)<!--.*?-->|<([^\s/>!?]+)({_TAG})(?:(?<=/>)|((?:[^<]++|{_CDATA}|<(?!/\1\s*>))*+)</\1\s*>)"
+NAMED_CHILDREN = (
+    "title", "link", "description", "summary", "pubDate", "published", "author", "dc:creator", "guid", "id", "category", "media:content",
+)
+
+
+def _plain_text(content: Column) -> Column:
+    """The text of an element without children: CDATA unwrapped, references decoded elsewhere."""
+    parts = F.split(content, r"<!\[CDATA\[")
+
+    def text(part: Column, i: Column) -> Column:
+        end = F.instr(part, CDATA_CLOSE)
+        inside, outside = F.substring(part, F.lit(1), end - 1), F.substring(part, end + 3, F.length(part))
+        return F.when((i > 0) & (end > 0), F.concat(inside, _unescape(outside))).otherwise(_unescape(part))
+
+    return F.btrim(F.array_join(F.transform(parts, text), ""), F.lit(" \t\r\n"))
+
+
+def other_fields(raw: Column) -> Column:
+    """Text of every child element that has no column of its own and no children, by tag name; the first of a repeated one."""
+    inner = F.regexp_replace(raw, "(?s)^<" + _TAG, "")
+    names, contents = (F.regexp_extract_all(inner, F.lit(_CHILD), group) for group in (1, 3))
+    children = F.zip_with(names, contents, lambda name, content: F.struct(name.alias("name"), content.alias("content")))
+    other = F.filter(children, lambda child: ~child["name"].isin("", *NAMED_CHILDREN))
+
+    def add(found: Column, child: Column) -> Column:
+        has_children = F.regexp_replace(child["content"], "(?s)" + _CDATA, "").contains("<")
+        new = F.map_concat(found, F.create_map(child["name"], _plain_text(child["content"])))
+        return F.when(has_children | F.map_contains_key(found, child["name"]), found).otherwise(new)
+
+    return F.aggregate(other, F.create_map().cast("map<string,string>"), add)
+
+
 def _link(links: Column) -> Column:
     alternate = F.filter(links, lambda l: l["_href"].isNotNull() & (l["_rel"].isNull() | (l["_rel"] == "alternate")))
     first = F.get(links, 0)
@@ -186,6 +221,7 @@ def parse_items(items: DataFrame) -> DataFrame:
         _tags(x["category"]).cast(TAG_TYPE).alias("tags"),
         media_content(F.col("fixed")).cast(MEDIA_TYPE).alias("media_content"),
         stable_id(x["title"], F.col("source")).alias("unique_id"),
+        other_fields(F.col("fixed")).alias("extras"),
         "raw",
         (x.isNull() | x["_corrupt_record"].isNotNull()).alias("corrupt"),
     )
@@ -197,9 +233,9 @@ ENTRY_COLUMNS = (
 )
 
 
-def entries(parsed: DataFrame) -> DataFrame:
-    """Well-formed items in entry shape."""
-    return parsed.where(~F.col("corrupt")).select(*ENTRY_COLUMNS)
+def entries(parsed: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Well-formed items in entry shape, with the columns named in ``more``."""
+    return parsed.where(~F.col("corrupt")).select(*ENTRY_COLUMNS, *more)
 
 
 def corrupt_items(parsed: DataFrame) -> DataFrame:

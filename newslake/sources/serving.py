@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from newslake.schemas import SERVING, ddl
-from newslake.sources.layers import partition_for_write, read_parquet_if_exists
+from newslake.sources.layers import partition_for_write, read_parquet_if_exists, stage
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,18 @@ class JdbcServingTable:
             .jdbc(self.url, self.table, properties=self.properties)
         )
 
+    def rewrite(self, spark: SparkSession, change: Callable[[DataFrame], DataFrame | None], folder: str) -> None:
+        """Replace the table's rows by ``change(rows)``, staged in ``folder`` first; ``None`` leaves them.
+
+        The table is emptied and filled again, which keeps its indexes and grants.
+        """
+        rows = self.read(spark)
+        changed = None if rows is None else change(rows)
+        if changed is not None:
+            staged = stage(spark, changed, folder)
+            writer = staged.write.mode("overwrite").option("truncate", True).option("numPartitions", self.write_partitions)
+            writer.option("batchsize", self.batch_rows).jdbc(self.url, self.table, properties=self.properties)
+
 
 @dataclass(frozen=True)
 class ParquetServingTable:
@@ -59,10 +72,12 @@ class ParquetServingTable:
     root: str
     legacy: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ("pubDate",)
+    # Columns of the rows under ``root``, as DDL; older tables keep their own.
+    schema: str = ddl(SERVING)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         out = None
-        for path, schema in (*((old, None) for old in self.legacy), (self.root, ddl(SERVING))):
+        for path, schema in (*((old, None) for old in self.legacy), (self.root, self.schema)):
             df = read_parquet_if_exists(spark, path, schema)
             if df is not None:
                 out = df if out is None else out.unionByName(df, allowMissingColumns=True)
