@@ -8,12 +8,11 @@ documents agree in a coordinate with a probability equal to their weighted Jacca
 similarity.  Only the few hundred darts below a rank limit are ever looked at, whatever
 the document's length.
 
-Signatures are cut into bands; documents that agree in a band meet in a bucket.  To keep
-the work linear in a bucket's size, members are compared with the bucket's most central
-member.  Where a bucket still holds several groups, each member is compared with those
-of other groups that its signature is closest to.  That is repeated with the groups found
-so far and more partners each time, until no bucket holds a likely pair of two groups that
-was not compared.  Links are always decided on the texts.
+Signatures are cut into bands; documents that agree in a band meet in a bucket.  There they
+are first compared with the bucket's most central member, which settles most buckets in
+linear work.  Where a bucket still holds several groups, all members outside the central
+one's group are compared with each other and with that group, in blocks and by their
+shingles.  A block gives one row for each linked member and never a row for each pair.
 """
 
 from __future__ import annotations
@@ -26,21 +25,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslake.llm.components import connected_components
 from newslake.llm.shingles import mix, shingles, text_chunks
 from newslake.llm.workers import prepare_workers
+from newslake.operators.components import connected_components
 from newslake.session import staged
 from newslake.sources.tables import read_table
 
 THRESHOLD = 0.8
 BANDS, ROWS = 20, 5
 COORDINATES = BANDS * ROWS
-# Members of a bucket whose signatures are compared at a time.
-BLOCK_ROWS = 1_000
-# Partners named for each member in the first pass, and how many times more in each further one.
-PARTNERS, MORE_PARTNERS = 3, 8
-# How far below the threshold an estimate may lie for the texts to be compared: three standard errors.
-MARGIN = 0.12
+# Members of a bucket, and shingles in all of them, that one block takes.
+BLOCK_ROWS, BLOCK_SHINGLES = 1_000, 1_000_000
+# Cells of a table of members by shingles that are filled at a time.
+TABLE_CELLS = 1 << 23
+# Shares into which the copies of one text are split when they learn their class.
+COPY_SHARES = 16
 
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(20)])
 
@@ -90,12 +89,13 @@ def _signatures(batches):
     for batch in batches:
         texts = batch["text"].tolist()
         keys = [hashlib.md5((text or "").encode("utf-8", "replace")).digest() for text in texts]
-        rows = []
+        rows, sizes = [np.zeros((0, COORDINATES), np.uint32)], []
         for _, chunk in text_chunks(texts):
             strips, owner = weighted(*shingles(chunk))
             rows.append(dart_signatures(strips, owner, len(chunk)))
-        values = np.concatenate(rows) if rows else np.zeros((0, COORDINATES), np.uint32)
-        yield pd.DataFrame({"id": batch["id"], "text_key": keys, "signature": [row.tobytes() for row in values]})
+            sizes += np.bincount(owner, minlength=len(chunk)).tolist()
+        values = np.concatenate(rows)
+        yield pd.DataFrame({"id": batch["id"], "text_key": keys, "shingles": sizes, "signature": [row.tobytes() for row in values]})
 
 
 def _bands(batches):
@@ -106,45 +106,61 @@ def _bands(batches):
         for row in range(ROWS):
             key = mix(key * np.uint64(0x9E3779B97F4A7C15) + values[:, :, row])
         used = np.repeat(values.any(axis=(1, 2)), BANDS)
-        yield pd.DataFrame({"id": np.repeat(batch["id"].to_numpy(), BANDS)[used], "bucket": key.reshape(-1).view(np.int64)[used]})
-
+        own = {name: np.repeat(batch[name].to_numpy(), BANDS)[used] for name in ("id", "shingles")}
+        yield pd.DataFrame({"id": own["id"], "bucket": key.reshape(-1).view(np.int64)[used], "shingles": own["shingles"]})
 
-def _closest_partners(group: pd.DataFrame, most: int) -> pd.DataFrame:
-    """For two blocks of some buckets, each member's ``most`` closest likely partners of other components.
 
-    A bucket in which a member has more of them than that also gets a row of its own,
-    without a pair.
-    """
+def _strips(batches):
+    """The strips of each text, as bytes."""
+    for batch in batches:
+        rows = []
+        for _, chunk in text_chunks(batch["text"].tolist()):
+            strips, owner = weighted(*shingles(chunk))
+            rows += [own.tobytes() for own in np.split(strips, np.searchsorted(owner, np.arange(1, len(chunk))))]
+        yield pd.DataFrame({"id": batch["id"], "strips": rows})
+
+
+def near_members(members: list[np.ndarray]) -> np.ndarray:
+    """Which members, given as distinct strips, are similar enough to each other."""
+    sizes = np.array([len(own) for own in members])
+    owner = np.repeat(np.arange(len(members)), sizes)
+    _, column, count = np.unique(np.concatenate(members), return_inverse=True, return_counts=True)
+    # Strips of one member alone are shared with nobody.
+    number = np.cumsum(count > 1) - 1
+    shared = count[column] > 1
+    owner, column = owner[shared], number[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(members), len(members)))
+    width = max(1, TABLE_CELLS // len(members))
+    for first in range(0, int(number[-1]) + 1 if len(number) else 0, width):
+        own = slice(*np.searchsorted(column, [first, first + width]))
+        table = np.zeros((len(members), width), np.float32)
+        table[owner[own], column[own] - first] = 1
+        common += table @ table.T
+    return common / np.maximum(1, sizes[:, None] + sizes[None] - common) >= THRESHOLD
+
+
+def _links_in_blocks(group: pd.DataFrame) -> pd.DataFrame:
+    """For two blocks of some buckets, the smallest id that each linked member reaches there."""
     group = group.sort_values("bucket", kind="stable")
-    same = group["left"].iat[0] == group["right"].iat[0]
-    first = group["block"].to_numpy() == group["left"].iat[0]
-    ids, component, bucket = (group[c].to_numpy() for c in ("id", "component", "bucket"))
-    values = np.frombuffer(b"".join(group["signature"]), np.uint32).reshape(-1, COORDINATES)
-    edges = np.flatnonzero(np.diff(bucket)) + 1
-    found, unfinished = [], []
+    ids, component, strips = (group[c].to_numpy() for c in ("id", "component", "strips"))
+    edges = np.flatnonzero(np.diff(group["bucket"].to_numpy())) + 1
+    found = [np.zeros((2, 0), np.int64)]
     for start, end in zip([0, *edges], [*edges, len(ids)], strict=True):
         rows = slice(start, end)
-        apart = component[rows, None] != component[None, rows]
-        if not same:
-            apart &= first[rows, None] != first[None, rows]
-        if not apart.any():
+        if (component[rows] == component[start]).all():
             continue
-        agree = np.zeros(apart.shape, np.uint8)
-        step = max(1, 2_000_000 // apart.size)
-        for column in range(0, COORDINATES, step):
-            part = values[rows, column : column + step]
-            agree += (part[:, None] == part[None]).sum(axis=2, dtype=np.uint8)
-        agree[~apart] = 0
-        partners = np.argsort(agree, axis=1)[:, -most:]
-        row, column = np.repeat(np.arange(end - start), partners.shape[1]), partners.reshape(-1)
-        enough = COORDINATES * (THRESHOLD - MARGIN)
-        likely = agree[row, column] >= enough
-        found.append(np.sort(np.stack([ids[rows][row[likely]], ids[rows][column[likely]]]), axis=0))
-        if ((agree >= enough).sum(axis=1) > most).any():
-            unfinished.append(bucket[start])
-    pairs = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=1)
-    named = pd.DataFrame({"a": pairs[0], "b": pairs[1]}, dtype="Int64")
-    return pd.concat([named, pd.DataFrame({"unfinished": unfinished}, dtype="Int64")]).reindex(columns=["a", "b", "unfinished"]).astype("Int64")
+        near = near_members([np.frombuffer(own, np.uint64) for own in strips[rows]])
+        root = ids[rows]
+        while True:
+            lower = np.minimum(root, np.where(near, root[None], np.iinfo(np.int64).max).min(axis=1))
+            if (lower == root).all():
+                break
+            root = lower
+        found.append(np.stack([ids[rows], root])[:, root != ids[rows]])
+    pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+    return pd.DataFrame({"a": pairs[0], "b": pairs[1]})
 
 
 def weighted_jaccard(a: np.ndarray, b: np.ndarray) -> float:
@@ -169,26 +185,40 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return staged(pairs.join(a, "a").join(b, "b").mapInPandas(_similar_pairs, "a long, b long"), "text-links")
 
 
-def _likely_pairs(entries: DataFrame, groups: DataFrame, signatures: DataFrame, most: int) -> DataFrame:
-    """What :func:`_closest_partners` finds in the buckets of ``entries`` that hold several groups."""
-    grouped = entries.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = grouped.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
+def _links_between_groups(entries: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between members of different groups in the buckets of ``entries``.
+
+    ``entries`` holds id, bucket, the bucket's head and the id's number of shingles.  The
+    head's own group needs no comparison within itself, so it only meets the blocks of others.
+    """
+    component = groups.withColumnRenamed("node", "id")
+    of_head = component.toDF("head", "head_component")
+    grouped = (
+        entries.join(component, "id", "left")
+        .join(of_head, "head", "left")
+        .withColumn("component", F.coalesce("component", "id"))
+        .withColumn("main", F.col("component") == F.coalesce("head_component", "head"))
+        .select("id", "bucket", "shingles", "component", "main")
     )
-    mixed = staged(mixed.where("low < high"), "mixed-buckets")
+
+    def blocks(condition: str):
+        share = F.sum(F.expr(f"IF({condition}, 1 / {BLOCK_ROWS} + shingles / {BLOCK_SHINGLES}, 0)"))
+        return F.ceil(share).cast("int")
+
+    mixed = grouped.groupBy("bucket").agg(blocks("NOT main").alias("others"), blocks("main").alias("mains")).where("others > 0")
+    members = staged(grouped.join(mixed, "bucket"), "mixed-buckets")
+    strips = texts.join(members.select("id").distinct(), "id", "left_semi").mapInPandas(_strips, "id long, strips binary")
     # Small buckets share a group, so that each group has about as many rows as a block.
-    groups_of_buckets = (mixed.agg(F.sum("size")).first()[0] or 0) // BLOCK_ROWS + 1
-    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
+    load = members.agg(F.sum(F.expr(f"1 / {BLOCK_ROWS} + shingles / {BLOCK_SHINGLES}"))).first()[0] or 0
     return staged(
-        grouped.join(mixed, "bucket")
-        .join(signatures.select("id", "signature").dropDuplicates(["id"]), "id")
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        members.join(staged(strips, "strips"), "id")
+        .withColumn("block", F.expr("IF(main, others + pmod(xxhash64(id), mains), pmod(xxhash64(id), others))"))
+        .withColumn("other", F.expr("explode(sequence(0, IF(main, others, others + mains) - 1))"))
         .withColumn("left", F.least("block", "other"))
         .withColumn("right", F.greatest("block", "other"))
-        .groupBy(F.pmod("bucket", F.lit(groups_of_buckets)), "left", "right")
-        .applyInPandas(lambda group: _closest_partners(group, most), "a long, b long, unfinished long"),
-        "likely-pairs",
+        .groupBy(F.pmod("bucket", F.lit(int(load) + 1)), "left", "right")
+        .applyInPandas(_links_in_blocks, "a long, b long"),
+        "group-links",
     )
 
 
@@ -207,32 +237,28 @@ def near_duplicate_documents(docs: DataFrame, id_column: str = "doc_id", text_co
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).where(
         "id IS NOT NULL"
     )
-    signatures = staged(texts.mapInPandas(_signatures, "id long, text_key binary, signature binary"), "signatures")
+    signatures = staged(texts.mapInPandas(_signatures, "id long, text_key binary, shingles long, signature binary"), "signatures")
     # Equal texts are one entry from here on, so their number costs nothing.
-    copies = signatures.groupBy("text_key").agg(F.min("id").alias("class"))
-    members = staged(signatures.select("id", "text_key").join(copies, "text_key").select("id", "class").distinct(), "copies")
-    representatives = signatures.join(copies.select(F.col("class").alias("id")).distinct(), "id", "left_semi")
-
-    entries = staged(representatives.mapInPandas(_bands, "id long, bucket long"), "bands")
+    copies = signatures.groupBy("text_key").agg(F.min("id").alias("class"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shares = copies.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(COPY_SHARES - 1))))
+    share = F.pmod(F.xxhash64("id"), F.lit(COPY_SHARES)).cast("int")
+    classed = signatures.withColumn("share", share).join(shares, ["text_key", "share"], "left").withColumn("class", F.coalesce("class", "id"))
+    classed = staged(classed.select("id", "class", "shingles", "signature"), "copies")
+    members = classed.select("id", "class").distinct()
+    representatives = classed.where("id = class").drop("class")
+
+    entries = representatives.mapInPandas(_bands, "id long, bucket long, shingles long")
+    entries = staged(entries, "bands")
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = staged(entries.join(sizes, "bucket"), "buckets")
+    shared = staged(entries.join(sizes, "bucket").distinct(), "buckets")
     central = shared.groupBy("id").agg(F.sum("size").alias("met"))
     heads = shared.join(central, "id").groupBy("bucket").agg(F.min(F.struct(-F.col("met"), "id")).alias("head"))
-    with_heads = shared.join(heads.select("bucket", "head.id").withColumnRenamed("id", "head"), "bucket")
+    with_heads = staged(shared.join(heads.select("bucket", F.col("head.id").alias("head")), "bucket"), "bucket-heads")
     pairs = staged(with_heads.where("id <> head").select(F.least("id", "head").alias("a"), F.greatest("id", "head").alias("b")).distinct(), "pairs")
     met = staged(texts.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "met-texts")
     links = _links(pairs, met)
-
+    links = links.union(_links_between_groups(with_heads, connected_components(links), met))
     groups = connected_components(links)
-    unfinished, partners = shared.select("id", "bucket"), PARTNERS
-    while not unfinished.isEmpty():
-        found = _likely_pairs(unfinished, groups.withColumnRenamed("node", "id"), signatures, partners)
-        more = staged(found.where("a IS NOT NULL").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"), "pairs")
-        # Buckets whose likely pairs were all named are done: groups only ever merge.
-        unfinished = staged(unfinished.join(found.select(F.col("unfinished").alias("bucket")).distinct(), "bucket", "left_semi"), "unfinished")
-        pairs, partners = pairs.union(more), partners * MORE_PARTNERS
-        links = links.union(_links(more, met))
-        groups = connected_components(links)
 
     classes = groups.select(F.col("node").alias("class"), "component")
     return members.join(classes, "class", "left").select(

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 
+from newslake.llm import near_duplicates
 from newslake.llm.near_duplicates import (
     COORDINATES,
     dart_signatures,
@@ -80,7 +81,8 @@ def test_odd_rows_and_a_group_around_one_text(spark):
     assert near_duplicate_documents(df.limit(0)).count() == 0
 
 
-def test_links_among_many_texts_just_too_far_apart(spark):
+def test_links_among_many_texts_just_too_far_apart(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 15)
     # Word texts made up for the test: copies of one text with three of 40 places rewritten.  Only
     # the few copies that share two places are similar enough; all others seem so by signature.
     rng = np.random.default_rng(3)
