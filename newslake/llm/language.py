@@ -10,7 +10,6 @@ winner, and a text about as near to a second codeword is flagged as ambiguous.
 from __future__ import annotations
 
 import math
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,11 +30,15 @@ BITS = 15
 HASH_BITS = 16
 AMBIGUOUS_BELOW = 0.6
 
-_has_letter = re.compile(r"[^\W\d_]").search
 # ASCII letters in lower case, other ASCII as a blank, the bytes of all other letters as they are.
 _LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256)], np.uint32)
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter; number signs such as a raised two are none."""
+    return any(map(str.isalpha, text))
+
+
 def _trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each byte trigram and where each text's trigrams start; blank trigrams are hash 0."""
     data = _LETTERS[np.frombuffer(b"  " + b"  ".join(texts) + b"  ", np.uint8)]
@@ -97,7 +100,7 @@ class LanguageModel:
         for first, chunk in text_chunks(texts) if self.languages else ():
             best, score = self.decode(self.margins(chunk))
             for i, (language, likely) in enumerate(zip(best, score, strict=True), first):
-                if texts[i] and _has_letter(texts[i]):
+                if texts[i] and has_letter(texts[i]):
                     names[i], scores[i] = self.languages[language], likely
         return names, scores
 

@@ -84,3 +84,9 @@ def test_quality_of_odd_texts(spark):
         rows = score_quality(df, quality_model(df, marks)).collect()
         assert len(rows) == len(ODD_TEXTS) and all(0 <= r.score <= 1 for r in rows)
     assert score_quality(df.limit(0), quality_model(df, labels)).count() == 0
+
+
+def test_number_signs_are_no_letters():
+    from newslake.llm.language import has_letter
+
+    assert [has_letter(text) for text in ("²³ ½ Ⅷ 12 _", "", "1 é", "-ष", "ª")] == [False, False, True, True, True]
