@@ -13,7 +13,7 @@ from newslake.plans.pipeline import Lake
 from newslake.session import new_run_folder
 from newslake.sources.layers import read_parquet_if_exists
 from newslake.sources.tables import read_table, table_path
-from newslake.streaming import landing, monitors
+from newslake.streaming import breaking, landing, monitors
 from newslake.streaming.news_stream import appended_copies, start_news_stream
 from newslake.streaming.sources import file_stream, poll_stream
 
@@ -48,6 +48,13 @@ def stream_sentiment_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/sliding")
 
 
+def stream_breaking_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headlines that three sources started to carry within a day, and who had them first."""
+    root = new_run_folder(spark, "breaking-headlines")
+    breaking.start_breaking_headlines(_polls(spark, data_dir), f"{root}/alerts", f"{root}/_checkpoint").awaitTermination()
+    return breaking.current_alerts(spark.read.schema(breaking.ALERTS).parquet(f"{root}/alerts"))
+
+
 def _landed(spark: SparkSession, data_dir: str, label: str):
     root = new_run_folder(spark, label)
     landing.start_item_landing(spark, _polls(spark, data_dir), f"{root}/landed", f"{root}/_checkpoint").awaitTermination()

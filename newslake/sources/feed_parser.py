@@ -175,6 +175,25 @@ def parse_tasks(spark, polls_count: int | None = None) -> int:
     return max(1, min(cores, -(-polls_count // POLLS_PER_TASK)))
 
 
+def successful(polls: DataFrame) -> DataFrame:
+    """Polls that brought a body, without the columns that parsing does not need."""
+    ok = polls.where(F.col("body").isNotNull() & F.col("http_status").between(200, 299))
+    return ok.select("poll_id", "source", "fetched_at", "body")
+
+
+def item_spans(polls: DataFrame) -> DataFrame:
+    """One row per item span of each poll, numbered from 0 in document order."""
+    stored = F.col("body").cast("string")
+    text = F.when(F.is_valid_utf8(stored), stored).otherwise(F.decode("body", "ISO-8859-1"))
+    text = F.regexp_replace(text, "^\ufeff", "")
+    return polls.select(
+        "poll_id",
+        "source",
+        "fetched_at",
+        F.posexplode(F.regexp_extract_all(text, F.lit(ITEM_PATTERN), 0)).alias("entry_pos", "raw"),
+    )
+
+
 def split_items(polls: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per item span of every successful poll, numbered from 0 in document order.
 
@@ -188,17 +207,7 @@ def split_items(polls: DataFrame, tasks: int | None = None) -> DataFrame:
     that later stages carry only item text.
     """
     tasks = tasks or parse_tasks(polls.sparkSession)
-    ok = polls.where(F.col("body").isNotNull() & F.col("http_status").between(200, 299))
-    ok = ok.select("poll_id", "source", "fetched_at", "body").repartition(tasks, "poll_id").distinct()
-    stored = F.col("body").cast("string")
-    text = F.when(F.is_valid_utf8(stored), stored).otherwise(F.decode("body", "ISO-8859-1"))
-    text = F.regexp_replace(text, "^\ufeff", "")
-    return ok.select(
-        "poll_id",
-        "source",
-        "fetched_at",
-        F.posexplode(F.regexp_extract_all(text, F.lit(ITEM_PATTERN), 0)).alias("entry_pos", "raw"),
-    )
+    return item_spans(successful(polls).repartition(tasks, "poll_id").distinct())
 
 
 def parse_items(items: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from newslake.functions.text import lower_label
 from newslake.operators.reports import failed_poll
@@ -35,16 +36,27 @@ def sentiment_sliding(gold: DataFrame, length: str = "24 hours", slide: str = "6
     )
 
 
+def start_stateful(writer: DataStreamWriter, spark: SparkSession, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a stateful query with ``state_partitions`` (default: the cluster's parallelism).
+
+    Such a query keeps one state partition per shuffle partition, fixed when it first
+    starts; the monitors' state is small, so the session's setting is too much for it.
+    """
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def run_to_table(
     agg: DataFrame, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None
 ):
     """Keep the complete result of a streaming aggregation as a Parquet table at ``out``.
 
     Each micro-batch carries the whole (small, per feed and hour) result, so
-    the table is rewritten from it.  A streaming aggregation keeps one state
-    partition per shuffle partition, fixed when the query first starts; the
-    monitors' state is small, so it starts with ``state_partitions``
-    (default: the cluster's parallelism) rather than the session's setting.
+    the table is rewritten from it.
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
@@ -54,9 +66,4 @@ def run_to_table(
     writer = agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    return start_stateful(writer, spark, state_partitions)
