@@ -9,6 +9,7 @@ run of hex digits, is searched for in every text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -46,6 +47,9 @@ BASE_KINDS = ("assign", "access", "hex")
 REDACTED = "[SECRET]"
 # Alternatives a rule's literal text may have before the index stops telling them apart.
 MOST_ALTERNATIVES = 64
+# Matches gathered at a time.  Each one added copies those gathered before it.
+GROUP = 256
+SPANS = "array<struct<start:int,order:int,end:int,kind:string>>"
 
 Query = list[list[frozenset[str]]]
 
@@ -132,6 +136,28 @@ def candidate_texts(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
     return held.select("text_key", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _by_groups(items: Column, fold: Callable[[Column, Column], Column], out_type: str) -> Column:
+    """Pass ``items`` to ``fold(at, group)`` in groups; returns the last at and outs, what each group gave.
+
+    ``fold`` gives (at, out); its ``at`` is 0 for the first group, then what the group before gave.
+    """
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{out_type}>").alias("outs"))
+
+    def over(items: Column) -> Column:
+        def add(state: Column, first: Column) -> Column:
+            done = fold(state["at"], F.slice(items, first, F.lit(GROUP)))
+            return _let(done, lambda d: F.struct(d["at"].alias("at"), F.concat(state["outs"], F.array(d["out"])).alias("outs")))
+
+        return F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(GROUP)), start, add)
+
+    return _let(items, over)
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """Leftmost, non-overlapping matches of ``rule`` as (start, order, end, kind), in code points.
 
@@ -141,17 +167,19 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
     hits = F.regexp_extract_all(text, pattern, F.lit(0))
     judged = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.least else hits
     parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), hits.alias("hit"), judged.alias("judged"))
-    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
+    none = F.array().cast(SPANS)
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.char_length(part["gap"])
         end = start + F.coalesce(F.char_length(part["hit"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
         counts = part["hit"].isNotNull() & (F.char_length(part["judged"]) >= rule.least)
-        return F.struct(end.alias("at"), F.when(counts, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+        return F.struct(end.alias("at"), F.when(counts, F.concat(state["out"], F.array(span))).otherwise(state["out"]).alias("out"))
+
+    def fold(at: Column, group: Column) -> Column:
+        return F.aggregate(group, F.struct(at.alias("at"), none.alias("out")), add)
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(none)
+    return F.when(text.rlike(rule.pattern), F.flatten(_by_groups(parts, fold, SPANS)["outs"])).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_column: str = "text") -> DataFrame:
@@ -175,7 +203,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_column:
     found = []
     for order, rule in enumerate(rules):
         spans = _spans(text, rule, order)
-        none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
+        none = F.array().cast(SPANS)
         listed = F.coalesce(F.array_contains("_kinds", F.lit(rule.kind)), F.lit(False))
         found.append(F.when(listed, spans).otherwise(none) if rule.kind in indexed else spans)
     return rows.withColumn("secrets", F.array_sort(F.concat(*found))).drop("_text_key", "_kinds")
@@ -185,15 +213,24 @@ def redact_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """``docs`` with every span in secrets replaced by ``[SECRET]``; overlapping spans become one."""
     text = F.col(text_column)
 
-    def skip(state: Column, span: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        mark = F.when(span["start"] >= state["at"], F.lit(REDACTED)).otherwise("")
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], kept, mark).alias("out"))
+    def fold(at: Column, group: Column) -> Column:
+        """Clean the stretch of text from ``at`` to the last end in ``group``."""
+        last = F.greatest(at, F.array_max(F.transform(group, lambda span: span["end"])))
+
+        def clean(part: Column) -> Column:
+            def skip(state: Column, span: Column) -> Column:
+                kept = F.substring(part, state["at"] - at + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+                mark = F.when(span["start"] >= state["at"], F.lit(REDACTED)).otherwise("")
+                return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], kept, mark).alias("out"))
+
+            return F.aggregate(group, F.struct(at.alias("at"), F.lit("").alias("out")), skip)
+
+        return _let(F.substring(text, at + 1, last - at), clean)
 
-    def rest(state: Column) -> Column:
-        return F.concat(state["out"], F.substring(text, state["at"] + 1, F.char_length(text)))
+    def whole(done: Column) -> Column:
+        return F.concat(F.array_join(done["outs"], ""), F.substring(text, done["at"] + 1, F.char_length(text)))
 
-    clean = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), skip, rest)
+    clean = _let(_by_groups(F.col("secrets"), fold, "string"), whole)
     return docs.withColumn(text_column, F.when(F.size("secrets") > 0, clean).otherwise(text))
 
 
