@@ -6,24 +6,30 @@ shuffles the smallest even-width bit range that holds all indices, and an index
 lands outside the table is sent through again until it lands inside.  The order needs
 no sort keys and no memory, and anyone with the key can compute it forwards.
 
-Slots are then cut into ranges, and each range is written as shards of equally long
+Slots are then cut into ranges, and each range is written as shard files of equally long
 records.  Slot ``s`` is record ``s % per_shard`` of shard ``s // per_shard``, so a
-trainer reads shards in sequence and resumes at any slot by arithmetic.
+trainer reads shards in sequence and resumes at any slot by arithmetic
+(:func:`sequences_from`).
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyarrow import fs as files
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslake.llm.tokens import byte_tokenizer, tokenizer_path
 from newslake.llm.workers import prepare_workers
-from newslake.session import staged
+from newslake.session import new_run_folder, staged
 from newslake.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -32,7 +38,18 @@ ROUNDS = 6
 # Shards that one task writes: about 128 MB at the default sizes.
 SHARDS_PER_TASK = 128
 
-SHARDS = "shard long, first_slot long, sequences int, record_bytes int, data binary"
+SHARDS = "shard long, first_slot long, sequences int, record_bytes int, path string"
+
+
+def _file_system(folder: str) -> tuple[files.FileSystem, str]:
+    """The file system of ``folder`` (a path or a URI) and the folder's path in it."""
+    if folder.startswith("file:"):
+        return files.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
+    return files.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+
+
+def _shard_name(shard: int) -> str:
+    return f"shard-{shard:09d}.bin"
 
 
 def feistel_slots(index: np.ndarray, total: int, key: str) -> np.ndarray:
@@ -78,6 +95,31 @@ def _token_sequences(path: str, length: int):
     return sequences
 
 
+def _shard_writer(folder: str, record_bytes: int, per_shard: int):
+    """A ``mapInPandas`` function that writes a task's records, sorted by slot, as shard files.
+
+    A file gets its name only once it is whole, and a repeated task writes the same bytes
+    under the same name.
+    """
+
+    def write(batches):
+        system, base = _file_system(folder)
+        system.create_dir(base, recursive=True)
+        codec = pa.Codec("zstd")
+        records = (record for batch in batches for record in zip(batch["slot"], batch["ids"], strict=True))
+        for shard, held in groupby(records, lambda record: record[0] // per_shard):
+            unfinished, count = f"{base}/_{shard}-{uuid.uuid4().hex}", 0
+            with system.open_output_stream(unfinished) as out:
+                for _, ids in held:
+                    out.write(codec.decompress(ids, decompressed_size=record_bytes))
+                    count += 1
+            system.move(unfinished, f"{base}/{_shard_name(shard)}")
+            row = (shard, shard * per_shard, count, record_bytes, f"{folder}/{_shard_name(shard)}")
+            yield pd.DataFrame([row], columns=[c.split()[0] for c in SHARDS.split(", ")])
+
+    return write
+
+
 def training_shards(
     docs: DataFrame,
     path: str,
@@ -85,19 +127,22 @@ def training_shards(
     text_column: str = "text",
     sequence_tokens: int = SEQUENCE_TOKENS,
     per_shard: int = SEQUENCES_PER_SHARD,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Token shards of all documents in the training order that ``key`` names.
+    """Write token shards of all documents in the training order that ``key`` names.
 
     Each document is its text's ids and one end-of-text id; a null or empty text is
     the end mark alone.  Documents follow each other without padding, but for the last
     sequence of each input split, which end marks fill up.  Repeated rows stay repeated,
     other columns are ignored, and an empty table gives no shards.
 
-    Returns one row per shard: shard, first_slot, sequences (records it holds),
-    record_bytes (bytes of each record) and data, the records in slot order as unsigned
-    little-endian 16-bit ids.
+    Shards go to ``folder``, which all executors must reach and which should be new; by
+    default it is one under the shared working folder.  Returns one row per shard: shard,
+    first_slot, sequences (records it holds), record_bytes (bytes of each record) and path.
+    A file holds its records in slot order as unsigned little-endian 16-bit ids.
     """
-    prepare_workers(docs.sparkSession)
+    spark = docs.sparkSession
+    prepare_workers(spark)
     texts = docs.select(F.col(text_column).cast("string").alias("text"))
     # The order needs the number of sequences, so token ids are staged once, compressed.
     sequences = staged(
@@ -113,33 +158,38 @@ def training_shards(
         starts[part + 1] = n
     starts = starts.cumsum()
 
-    @F.pandas_udf("long")
-    def slot(part: pd.Series, place: pd.Series) -> pd.Series:
-        return pd.Series(feistel_slots(starts[part.to_numpy()] + place.to_numpy(), total, key))
-
-    def shards(batches):
-        record = 2 * sequence_tokens
-        held: list[bytes] = []
-        first = None
+    def slotted(batches):
+        codec = pa.Codec("zstd")  # ids travel compressed
         for batch in batches:
-            rows = []
-            for slot, ids in zip(batch["slot"], batch["ids"], strict=True):
-                first = slot if first is None else first
-                held.append(ids)
-                if slot % per_shard == per_shard - 1 or slot == total - 1:
-                    rows.append((first // per_shard, first, len(held), record, b"".join(held)))
-                    held, first = [], None
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in SHARDS.split(", ")])
+            slots = feistel_slots(starts[batch["part"].to_numpy()] + batch["place"].to_numpy(), total, key)
+            yield pd.DataFrame({"slot": slots, "ids": [codec.compress(ids, asbytes=True) for ids in batch["ids"]]})
 
     shard_count = -(-total // per_shard)
-    tasks = max(1, -(-shard_count // SHARDS_PER_TASK), min(shard_count, docs.sparkSession.sparkContext.defaultParallelism))
+    tasks = max(1, -(-shard_count // SHARDS_PER_TASK), min(shard_count, spark.sparkContext.defaultParallelism))
     shard = F.floor(F.col("slot") / per_shard)
-    return (
-        sequences.select(slot("part", "place").alias("slot"), "ids")
+    written = (
+        sequences.mapInPandas(slotted, "slot long, ids binary")
         .repartitionById(tasks, F.floor(shard * tasks / max(shard_count, 1)).cast("int"))
         .sortWithinPartitions("slot")
-        .mapInPandas(shards, SHARDS)
+        .mapInPandas(_shard_writer(folder or new_run_folder(spark, "shards"), 2 * sequence_tokens, per_shard), SHARDS)
     )
+    return staged(written, "shard-list")
+
+
+def sequences_from(
+    folder: str, slot: int, sequence_tokens: int = SEQUENCE_TOKENS, per_shard: int = SEQUENCES_PER_SHARD
+) -> Iterator[np.ndarray]:
+    """Token ids of every sequence in ``folder`` from ``slot`` on, in training order."""
+    system, base = _file_system(folder)
+    record = 2 * sequence_tokens
+    shard, skip = divmod(slot, per_shard)
+    while system.get_file_info(name := f"{base}/{_shard_name(shard)}").type == files.FileType.File:
+        with system.open_input_file(name) as held:
+            if skip * record < held.size():
+                held.seek(skip * record)
+                while ids := held.read(record):
+                    yield np.frombuffer(ids, "<u2")
+        shard, skip = shard + 1, 0
 
 
 def document_training_shards(spark, data_dir: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """Tokenising, packing and training order, against exact round trips."""
 
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from newslake.llm.packing import pack_documents, packed_documents, packing_plan
 from newslake.llm.tokens import byte_tokenizer, tokenizer_path, word_tokenizer
-from newslake.llm.training_order import feistel_slots, training_shards
+from newslake.llm.training_order import _shard_writer, feistel_slots, sequences_from, training_shards
 from newslake.sources.tables import read_table
 from tests.conftest import scale_dir
 
@@ -111,17 +114,22 @@ def test_slots_are_a_keyed_permutation(total):
         assert abs(np.corrcoef(slots, np.arange(total))[0, 1]) < 0.1
 
 
-def test_shards_give_back_every_text(odd_docs):
+def test_shards_give_back_every_text(odd_docs, tmp_path):
     path = tokenizer_path("byte_bpe_50k.tiktoken")
     tokenizer = byte_tokenizer(path)
-    shards = training_shards(odd_docs.repartition(3), path, "k", sequence_tokens=16, per_shard=8).collect()
+    shards = training_shards(odd_docs.repartition(3), path, "k", sequence_tokens=16, per_shard=8, folder=f"{tmp_path}/shards").collect()
     total = sum(r.sequences for r in shards)
     assert sorted(r.shard for r in shards) == list(range(-(-total // 8)))
     records = {}
     for r in shards:
-        assert r.record_bytes == 32 and len(r.data) == 32 * r.sequences and r.first_slot == 8 * r.shard
+        data = Path(r.path).read_bytes()
+        assert r.record_bytes == 32 and len(data) == 32 * r.sequences and r.first_slot == 8 * r.shard
         for i in range(r.sequences):
-            records[r.first_slot + i] = r.data[32 * i : 32 * i + 32]
+            records[r.first_slot + i] = data[32 * i : 32 * i + 32]
+    assert sorted(str(file) for file in (tmp_path / "shards").glob("[!.]*")) == sorted(r.path for r in shards)
+    for slot in (0, 13, total - 1, total, total + 100):  # resume anywhere, also in mid-shard
+        rest = [ids.tobytes() for ids in sequences_from(f"{tmp_path}/shards", slot, sequence_tokens=16, per_shard=8)]
+        assert rest == [records[s] for s in range(slot, total)]
     stream = b"".join(records[s] for s in feistel_slots(np.arange(total), total, "k"))
     ids = np.frombuffer(stream, "<u2")
     texts, at = [], 0
@@ -139,3 +147,14 @@ def test_byte_ids_follow_the_split_rule_wherever_blanks_stand():
     for text in ["", " ", "a b", "a  b", "a   b\n\n c", "it's 12\tmore ", "x\u00a0 y", "line\nline \n"]:
         assert np.frombuffer(tokenizer.ids(text), "<u2").tolist() == tokenizer.encoding.encode_ordinary(text)
         assert tokenizer.text(tokenizer.ids(text)) == text
+
+
+def test_a_repeated_task_leaves_one_whole_shard(tmp_path):
+    write = _shard_writer(f"file:{tmp_path}", record_bytes=4, per_shard=2)
+    batch = pd.DataFrame({"slot": [2, 3, 4], "ids": [pa.compress(ids, "zstd", asbytes=True) for ids in (b"aaaa", b"bbbb", b"cccc")]})
+    first = write(iter([batch]))
+    next(first)  # a task that is lost after its first shard
+    rows = [row for frame in write(iter([batch])) for row in frame.itertuples(index=False)]
+    assert [(r.shard, r.first_slot, r.sequences) for r in rows] == [(1, 2, 2), (2, 4, 1)]
+    held = {file.name: file.read_bytes() for file in tmp_path.iterdir()}
+    assert held == {"shard-000000001.bin": b"aaaabbbb", "shard-000000002.bin": b"cccc"}
