@@ -159,7 +159,7 @@ def training_shards(
     starts = starts.cumsum()
 
     def slotted(batches):
-        codec = pa.Codec("zstd")  # ids travel compressed
+        codec = pa.Codec("zstd", compression_level=3)  # ids travel compressed
         for batch in batches:
             slots = feistel_slots(starts[batch["part"].to_numpy()] + batch["place"].to_numpy(), total, key)
             yield pd.DataFrame({"slot": slots, "ids": [codec.compress(ids, asbytes=True) for ids in batch["ids"]]})
