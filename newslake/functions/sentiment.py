@@ -205,12 +205,25 @@ class ModelScorer:
         return score(text)
 
 
-def default_scorer(spark: SparkSession):
-    """The scorer the session's settings name, else the lexicon stand-in."""
+def model_scorer(spark: SparkSession) -> ModelScorer | None:
+    """The tone model that the session's settings name, ``None`` if they name none."""
     conf = spark.sparkContext.getConf()
     batch = int(conf.get(CONF_BATCH, "64"))
     if conf.get(CONF_ONNX_DIR, None):
         return ModelScorer("onnx", conf.get(CONF_ONNX_DIR), batch)
     if conf.get(CONF_HF_MODEL, None):
         return ModelScorer("transformers", conf.get(CONF_HF_MODEL), batch)
-    return LexiconScorer(STAND_IN_POSITIVE, STAND_IN_NEGATIVE)
+    return None
+
+
+def chosen_scorer(spark: SparkSession, choice: str):
+    """``model`` is the tone model of the session's settings, which must name one; ``words`` counts words."""
+    scorer = model_scorer(spark) if choice == "model" else LexiconScorer(STAND_IN_POSITIVE, STAND_IN_NEGATIVE)
+    if scorer is None:
+        raise ValueError(f"set {CONF_ONNX_DIR} or {CONF_HF_MODEL}, or choose to score by words")
+    return scorer
+
+
+def default_scorer(spark: SparkSession):
+    """The scorer the session's settings name, else the lexicon stand-in."""
+    return model_scorer(spark) or chosen_scorer(spark, "words")

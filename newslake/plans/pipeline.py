@@ -64,8 +64,11 @@ class Lake:
         return f"{self.root}/withdrawals"
 
     @classmethod
-    def at(cls, root: str, legacy_dir: str | None = None) -> "Lake":
-        """A lake appending under ``root``; ``legacy_dir`` holds older tables read as part of each layer."""
+    def at(cls, root: str, legacy_dir: str | None = None, serving: JdbcServingTable | None = None) -> "Lake":
+        """A lake appending under ``root``; ``legacy_dir`` holds older tables read as part of each layer.
+
+        Stories are published to ``serving``, by default a Parquet table under ``root``.
+        """
 
         def old(name: str) -> tuple[str, ...]:
             return (table_path(legacy_dir, name),) if legacy_dir else ()
@@ -74,7 +77,7 @@ class Lake:
             bronze=Layer(f"{root}/bronze", ("load_date", "source"), old("bronze_entries"), schemas.ddl(schemas.BRONZE_STORED)),
             silver=Layer(f"{root}/silver", ("transform_date",), old("silver_entries"), schemas.ddl(schemas.SILVER)),
             gold=Layer(f"{root}/gold", ("transform_date",), old("gold_entries"), schemas.ddl(schemas.GOLD)),
-            serving=ParquetServingTable(f"{root}/news_data", old("news_data")),
+            serving=serving or ParquetServingTable(f"{root}/news_data", old("news_data")),
             quarantine=f"{root}/quarantine",
             work=f"{root}/_staging",
             root=root,

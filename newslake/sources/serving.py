@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -10,6 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from newslake.schemas import SERVING, ddl
 from newslake.sources.layers import partition_for_write, read_parquet_if_exists, stage
 
+# Settings that name a SQL serving table.  Spark hides the password in its logs.
+CONF_URL = "spark.newslake.serving.url"
+CONF_TABLE = "spark.newslake.serving.table"
+CONF_USER = "spark.newslake.serving.user"
+CONF_PASSWORD = "spark.newslake.serving.password"
+
+# How databases say that a table is missing.  An unknown host or database is another matter.
+MISSING_TABLE = re.compile(
+    r"\b(table|relation|view)\b[^\n]*(does not exist|doesn't exist|not found)|invalid object name", re.IGNORECASE
+)
+
 
 @dataclass(frozen=True)
 class JdbcServingTable:
@@ -30,7 +42,7 @@ class JdbcServingTable:
         try:
             return spark.read.jdbc(self.url, self.table, properties=self.properties)
         except Exception as err:
-            if "does not exist" in str(err).lower() or "not found" in str(err).lower():
+            if MISSING_TABLE.search(str(err)):
                 return None
             raise
 
@@ -90,3 +102,13 @@ class ParquetServingTable:
     def append(self, rows: DataFrame, count: int | None = None) -> None:
         writer = partition_for_write(rows, self.partition_by)
         writer.write.mode("append").partitionBy(*self.partition_by).parquet(self.root)
+
+
+def configured_serving(spark: SparkSession) -> JdbcServingTable | None:
+    """The SQL serving table that the session's settings name, ``None`` without a URL."""
+    conf = spark.sparkContext.getConf()
+    if not conf.get(CONF_URL, None):
+        return None
+    login = {"user": conf.get(CONF_USER, None), "password": conf.get(CONF_PASSWORD, None)}
+    given = {key: value for key, value in login.items() if value is not None}
+    return JdbcServingTable(conf.get(CONF_URL), conf.get(CONF_TABLE, "news_data"), given)

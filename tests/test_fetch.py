@@ -2,6 +2,8 @@
 
 import urllib.error
 
+import pytest
+
 from newslake.sources import fetch
 
 
@@ -85,3 +87,22 @@ def test_ingest_once_end_to_end(spark, tmp_path):
     assert str(served["Rates rise"].pubDate) == "2024-01-01"
     again = {r.layer: r.rows_appended for r in ingest.ingest_once(spark, feeds, lake, landing, scorer).collect()}
     assert again == {"bronze": 0, "silver": 0, "gold": 0, "serving": 0}
+
+
+def test_scheduled_run_keeps_a_lasting_lake(spark, tmp_path, capsys):
+    from newslake.__main__ import main
+    from newslake.plans.pipeline import Lake
+
+    # A feed made up for the test.
+    feed, lake = tmp_path / "feed.xml", str(tmp_path / "lake")
+    item = "<item><title>{}</title></item>"
+    spark.createDataFrame([("wire", feed.as_uri(), True)], "source string, url string, active boolean").write.parquet(f"{tmp_path}/feeds")
+    command = ["ingest", "--lake", lake, "--feeds", f"{tmp_path}/feeds"]
+    with pytest.raises(ValueError):  # no tone model is configured, and word counts must be asked for
+        main(command)
+    for titles, new in ((["One"], 1), (["One", "Two", "Three"], 2)):
+        feed.write_text(f"<rss><channel>{''.join(map(item.format, titles))}</channel></rss>")
+        main([*command, "--scorer", "words"])
+        assert f"serving: {new} rows appended" in capsys.readouterr().out
+    assert sorted(r.title for r in Lake.at(lake).serving.read(spark).collect()) == ["One", "Three", "Two"]
+    assert not list((tmp_path / "lake" / "_staging").glob("*"))

@@ -4,7 +4,7 @@ import os
 
 from newslake import session as session_module
 from newslake.session import checkpoint_root, new_run_folder, ship_package, staged
-from newslake.sources.serving import JdbcServingTable, ParquetServingTable
+from newslake.sources.serving import MISSING_TABLE, JdbcServingTable, ParquetServingTable
 
 
 class RecordingWriter:
@@ -40,6 +40,18 @@ def test_jdbc_append_creates_an_indexable_id_column():
     assert (calls["url"], calls["table"]) == ("jdbc:example://db/news", "news_data")
 
 
+def test_only_a_missing_table_counts_as_missing():
+    for message in (
+        'ERROR: relation "news_data" does not exist',
+        "Table 'news.news_data' doesn't exist",
+        'Table "NEWS_DATA" not found',
+        "Invalid object name 'news_data'.",
+    ):
+        assert MISSING_TABLE.search(message)
+    for message in ("host db.example not found", 'database "news" does not exist', "No suitable driver"):
+        assert not MISSING_TABLE.search(message)
+
+
 def test_parquet_serving_table_partitions_by_day(spark, tmp_path):
     table = ParquetServingTable(str(tmp_path / "serving"))
     assert table.read(spark) is None and table.ids(spark) is None
