@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslake.llm.language import UNKNOWN, identify_languages, language_model
-from newslake.llm.mixture import sampling_rates
+from newslake.llm.mixture import TOKEN_SHARE, sampling_rates
 from newslake.llm.near_duplicates import near_duplicate_documents
 from newslake.llm.packing import pack_documents
 from newslake.llm.secrets import find_secrets, redact_secrets
@@ -23,9 +23,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop all but one document of each near-duplicate group; documents without an id stay."""
+    """Drop all but one document of each near-duplicate group; documents without an id stay.
+
+    Of equal rows one stays.  Rows that share an id but differ are one document to the
+    search, so they stay or go together.
+    """
     copies = near_duplicate_documents(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rest = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    single = rest.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    return single.unionByName(rest.join(repeated, "doc_id", "left_semi").select(*docs.columns).distinct())
 
 
 def redact_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +43,8 @@ def redact_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that small sources, languages and topics weigh more."""
-    return sampling_rates(docs).where("sampled").select(*docs.columns)
+    """Sample three quarters of the tokens so that small sources, languages and topics weigh more."""
+    return sampling_rates(docs, token_share=TOKEN_SHARE).where("sampled").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Tokens are summed once per cell, a combination of source, language and topic.  Raking then
 multiplies the cells' weights so that each margin in turn meets its target shares, until all
-do.  Documents are sampled with probabilities in proportion to their cell's weight, the most
-wanted cell being kept whole.  Only the small table of cells is ever iterated over.
+do.  Documents are sampled with probabilities in proportion to their cell's weight, scaled to
+a token budget; cells that would need more tokens than they have are kept whole.  Only the
+small table of cells is ever iterated over.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from newslake.sources.tables import read_table
 MARGINS = ("source", "lang", "topic")
 # Exponent below 1 that lifts small shares when no explicit targets are given.
 TEMPERATURE = 0.9
+# Share of all tokens that a training corpus keeps.
+TOKEN_SHARE = 0.75
 TOLERANCE = 1e-4
 ROUNDS_PER_CHECK, MOST_CHECKS = 4, 10
 
@@ -48,7 +51,8 @@ def raked_weights(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
     ``targets`` holds value and share for each margin.  Null is a value like any other.  A
     value without a target gets weight 0.  Where no weights can meet all targets at once,
-    fitting stops after 40 rounds with the last margin met.
+    fitting stops after 40 rounds with the last margin met; :func:`reached_shares` shows by
+    how much the others are missed.
     """
     weighted = cells.withColumn("weight", F.lit(1.0))
     for margin, target in targets.items():
@@ -61,30 +65,72 @@ def raked_weights(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
                 held = F.sum(F.col("tokens") * F.col("weight")).over(Window.partitionBy(margin))
                 weighted = weighted.withColumn("weight", F.when(held > 0, F.col("weight") * F.col(f"_share_{margin}") / held).otherwise(0.0))
         weighted = staged(weighted, "raked-cells")
-        first = next(iter(targets))  # the margin fitted longest ago is the furthest off
-        off = weighted.groupBy(first).agg(
-            F.abs(F.sum(F.col("tokens") * F.col("weight")) - F.first(f"_share_{first}")).alias("off")
-        )
-        if (off.agg(F.max("off")).first()[0] or 0.0) <= TOLERANCE:
+        misses = [
+            F.abs(F.sum(F.col("tokens") * F.col("weight")).over(Window.partitionBy(margin)) - F.col(f"_share_{margin}"))
+            for margin in targets
+        ]
+        off = weighted.select(F.array_max(F.array(*misses)).alias("off")).agg(F.max("off")).first()[0]
+        if (off or 0.0) <= TOLERANCE:
             break
     return weighted.drop(*(f"_share_{margin}" for margin in targets))
 
 
+def budgeted_rates(weights: DataFrame, budget: float) -> DataFrame:
+    """``weights`` with rate, in proportion to weight but at most 1, so that about ``budget`` tokens are kept.
+
+    Each pass caps the cells that would need more tokens than they have and scales the others
+    up to what is left of the budget, until no further cell is capped.
+    """
+    scale, before = 0.0, -1.0
+    while scale > before * (1 + 1e-12):
+        capped = F.col("weight") * scale >= 1
+        whole, shared = weights.where("weight > 0").agg(
+            F.sum(F.when(capped, F.col("tokens"))), F.sum(F.when(~capped, F.col("tokens") * F.col("weight")))
+        ).first()
+        before, scale = scale, max(scale, (budget - (whole or 0.0)) / shared) if shared else scale
+    return weights.withColumn("rate", F.least(F.col("weight") * scale, F.lit(1.0)))
+
+
+def reached_shares(rated: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+    """margin, value, wanted and reached: each target share beside the one that the rates are expected to give.
+
+    ``rated`` holds the margins, tokens and rate, for cells or for single documents.
+    """
+    out = None
+    for margin, target in targets.items():
+        kept = rated.groupBy(F.col(margin).alias("_value")).agg(F.sum(F.col("tokens") * F.col("rate")).alias("kept"))
+        total = kept.agg(F.sum("kept")).first()[0] or 1.0
+        both = target.join(kept, target["value"].eqNullSafe(kept["_value"]), "full")
+        rows = both.select(
+            F.lit(margin).alias("margin"),
+            F.coalesce("value", "_value").alias("value"),
+            F.coalesce("share", F.lit(0.0)).alias("wanted"),
+            F.coalesce(F.col("kept") / total, F.lit(0.0)).alias("reached"),
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def sampling_rates(
     docs: DataFrame,
     text_column: str = "text",
     targets: dict[str, DataFrame] | None = None,
     seed: int = 0,
     id_column: str = "doc_id",
+    token_share: float | None = None,
 ) -> DataFrame:
     """``docs`` with topic, tokens, rate and sampled, calibrated to target shares of tokens.
 
     ``targets`` maps any of source, lang and topic to a table of value and share; margins
-    without one aim at tempered shares.  ``rate`` is the probability that a document is
-    kept, 1 in the most wanted cell, and ``sampled`` draws it by a hash of the row's id,
-    source, language and whole text, so a rerun keeps the same documents and copies of a
-    text are drawn one by one.  Only equal rows without an id stay together.  A null text counts as empty.  Rows and other columns stay; columns of those
-    four names are replaced, but for a topic column, which is used where there is one.
+    without one aim at tempered shares.  ``token_share`` is the share of all tokens to keep;
+    cells too small for their part of it are kept whole, see :func:`reached_shares`.  By
+    default as much is kept as meets all targets, so that only the most wanted cell is kept
+    whole.  ``rate`` is the probability that a document is kept, and
+    ``sampled`` draws it by a hash of the row's id, source, language and whole text, so a
+    rerun keeps the same documents and copies of a text are drawn one by one.  Only equal
+    rows without an id stay together.  A null text counts as empty.  Rows and other columns
+    stay; columns of those four names are replaced, but for a topic column, which is used
+    where there is one.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     topic = F.col("topic").cast("string") if "topic" in docs.columns else layout_topic(text)
@@ -93,8 +139,12 @@ def sampling_rates(
     wanted = {margin: (targets or {}).get(margin) for margin in MARGINS}
     wanted = {margin: tempered_targets(cells, margin) if target is None else target for margin, target in wanted.items()}
     weights = raked_weights(cells, wanted)
-    most = weights.agg(F.max("weight")).first()[0] or 1.0
-    rates = weights.select(*(F.col(m).alias(f"_{m}") for m in MARGINS), (F.col("weight") / most).alias("rate"))
+    if token_share is None:
+        most = weights.agg(F.max("weight")).first()[0] or 1.0
+        rated = weights.withColumn("rate", F.col("weight") / most)
+    else:
+        rated = budgeted_rates(weights, token_share * (cells.agg(F.sum("tokens")).first()[0] or 0.0))
+    rates = rated.select(*(F.col(m).alias(f"_{m}") for m in MARGINS), "rate")
     same_cell = [rows[m].eqNullSafe(rates[f"_{m}"]) for m in MARGINS]
     own = [id_column] if id_column in docs.columns else []
     drawn = F.pmod(F.xxhash64(*own, "source", "lang", text, F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
@@ -105,4 +155,4 @@ def sampling_rates(
 def document_mixture(spark, data_dir: str) -> DataFrame:
     """Sampling rate and draw of all ``documents`` for a mixture that lifts small sources, languages and topics."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "lang", "text")
-    return sampling_rates(docs).drop("text")
+    return sampling_rates(docs, token_share=TOKEN_SHARE).drop("text")

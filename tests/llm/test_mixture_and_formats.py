@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from newslake.llm.fingerprints import containment, with_sketch
-from newslake.llm.mixture import raked_weights, sampling_rates
+from newslake.llm.mixture import budgeted_rates, document_mixture, raked_weights, reached_shares, sampling_rates
 from newslake.llm.preferences import preference_examples
 from newslake.sources.tables import read_table
 from tests.conftest import scale_dir
@@ -33,6 +33,26 @@ def test_sampled_documents_follow_the_rates(spark):
         assert abs(sum(r.tokens * r.rate for r in rows if r.lang == language) / expected - 0.25) < 0.01
 
 
+def test_rates_meet_the_budget_and_small_cells_stay_whole(spark):
+    cells = [("a", 900.0, 0.1), ("b", 60.0, 0.5), ("c", 40.0, 2.0), ("d", 500.0, 0.0)]
+    frame = spark.createDataFrame(cells, "source string, tokens double, weight double")
+    for budget, whole in ((20, ""), (200, "c"), (300, "bc"), (1000, "abc"), (5000, "abc")):
+        rates = {r.source: r.rate for r in budgeted_rates(frame, budget).collect()}
+        assert "".join(sorted(s for s, rate in rates.items() if rate > 1 - 1e-9)) == whole
+        assert abs(sum(t * rates[s] for s, t, _ in cells) - min(budget, 1000)) < 1e-6
+    wanted = spark.createDataFrame([("a", 0.2), ("b", 0.5), ("e", 0.3)], "value string, share double")
+    reached = {r.value: (r.wanted, round(r.reached, 6)) for r in reached_shares(budgeted_rates(frame, 200), {"source": wanted}).collect()}
+    assert reached == {"a": (0.2, 0.6), "b": (0.5, 0.2), "c": (0.0, 0.2), "d": (0.0, 0.0), "e": (0.3, 0.0)}
+
+
+def test_document_mixture_keeps_three_quarters_of_the_tokens(spark):
+    rows = document_mixture(spark, scale_dir("sf0.1")).collect()
+    total = sum(r.tokens for r in rows)
+    assert len({r.doc_id for r in rows}) == read_table(spark, scale_dir("sf0.1"), "documents").count()
+    assert abs(sum(r.tokens * r.rate for r in rows) / total - 0.75) < 0.001
+    assert abs(sum(r.tokens for r in rows if r.sampled) / total - 0.75) < 0.05
+
+
 def test_copies_of_a_text_are_drawn_one_by_one(spark):
     rows = [(i, "the same text", "en", "a") for i in range(2000)] + [(2000 + i, f"text {i}", "fr", "a") for i in range(2000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
