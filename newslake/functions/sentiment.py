@@ -12,6 +12,7 @@ that label.  NULL text gives NULL outputs.
 * :class:`LexiconScorer` is a word-count rule built from column expressions.
   It needs no model and stays in the JVM; it is a stand-in when no model is
   configured, not an approximation of one.
+* :class:`~newslake.functions.trained_tone.TrainedScorer` is a classifier trained on stored labels.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from newslake.functions.trained_tone import TrainedScorer
+
 RESULT_TYPE = "struct<sentiment:string,score:double>"
 
 # Labels of the financial-tone classifier, by output index.
@@ -32,6 +35,7 @@ TONE_LABELS = ("neutral", "positive", "negative")
 # Spark settings that choose the scorer.
 CONF_ONNX_DIR = "spark.newslake.sentiment.onnxDir"
 CONF_HF_MODEL = "spark.newslake.sentiment.transformersModel"
+CONF_TRAINED = "spark.newslake.sentiment.trainedModel"
 CONF_BATCH = "spark.newslake.sentiment.batchSize"
 
 
@@ -205,7 +209,7 @@ class ModelScorer:
         return score(text)
 
 
-def model_scorer(spark: SparkSession) -> ModelScorer | None:
+def model_scorer(spark: SparkSession) -> ModelScorer | TrainedScorer | None:
     """The tone model that the session's settings name, ``None`` if they name none."""
     conf = spark.sparkContext.getConf()
     batch = int(conf.get(CONF_BATCH, "64"))
@@ -213,6 +217,8 @@ def model_scorer(spark: SparkSession) -> ModelScorer | None:
         return ModelScorer("onnx", conf.get(CONF_ONNX_DIR), batch)
     if conf.get(CONF_HF_MODEL, None):
         return ModelScorer("transformers", conf.get(CONF_HF_MODEL), batch)
+    if conf.get(CONF_TRAINED, None):
+        return TrainedScorer(conf.get(CONF_TRAINED))
     return None
 
 
@@ -220,7 +226,7 @@ def chosen_scorer(spark: SparkSession, choice: str):
     """``model`` is the tone model of the session's settings, which must name one; ``words`` counts words."""
     scorer = model_scorer(spark) if choice == "model" else LexiconScorer(STAND_IN_POSITIVE, STAND_IN_NEGATIVE)
     if scorer is None:
-        raise ValueError(f"set {CONF_ONNX_DIR} or {CONF_HF_MODEL}, or choose to score by words")
+        raise ValueError(f"set {CONF_ONNX_DIR}, {CONF_HF_MODEL} or {CONF_TRAINED}, or choose to score by words")
     return scorer
 
 

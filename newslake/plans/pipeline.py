@@ -22,6 +22,7 @@ from newslake.functions.identity import stable_id
 from newslake.functions.sentiment import default_scorer
 from newslake.functions.tags import list_as_json, tag_terms
 from newslake.functions.text import analysis_text, nan_to_null, nulls_for_nan
+from newslake.functions.trained_tone import TrainedScorer
 from newslake.operators.entries import flatten_entries, stringify_columns
 from newslake.operators.incremental import keep_first, new_rows_only
 from newslake.operators.withdrawals import WITHDRAWALS, without_withdrawn
@@ -209,7 +210,11 @@ def to_silver(bronze: DataFrame, run_ts: str, tz: str = DEFAULT_TZ) -> DataFrame
 def with_sentiment(df: DataFrame, scorer) -> DataFrame:
     """Add ``text_for_analysis`` and the scorer's ``sentiment`` and ``score``."""
     text = analysis_text(F.col("title"), F.col("summary"))
-    scored = df.withColumn("text_for_analysis", text).withColumn("_tone", scorer(F.col("text_for_analysis")))
+    scored = df.withColumn("text_for_analysis", text)
+    if isinstance(scorer, TrainedScorer):
+        scored = scorer.add_tone(scored, "text_for_analysis", "_tone")
+    else:
+        scored = scored.withColumn("_tone", scorer(F.col("text_for_analysis")))
     return scored.withColumn("sentiment", F.col("_tone.sentiment")).withColumn(
         "score", F.col("_tone.score")
     ).drop("_tone")
@@ -277,13 +282,25 @@ def bronze_stage(spark: SparkSession, polls: DataFrame, lake: Lake, tz: str = DE
     return StageResult("bronze", batch, appended)
 
 
-def silver_stage(spark: SparkSession, lake: Lake, run_ts: str = RUN_TS, tz: str = DEFAULT_TZ) -> StageResult:
+def _waiting(spark: SparkSession, source: Layer, target_ids: DataFrame | None, conform: Callable, arrived: StageResult | None):
+    """Rows whose id the target lacks, ``None`` if there are none: of the whole source, or of those that just ``arrived`` there."""
+    if arrived is None:
+        return source.pending(spark, target_ids, conform)
+    if not arrived.appended:
+        return None
+    return new_rows_only(conform(arrived.rows), target_ids, batch_keys=arrived.appended)
+
+
+def silver_stage(
+    spark: SparkSession, lake: Lake, run_ts: str = RUN_TS, tz: str = DEFAULT_TZ, arrived: StageResult | None = None
+) -> StageResult:
     """Conform and type every bronze entry whose id silver lacks (earliest load per id).
 
-    Only bronze partitions holding ids silver lacks are read in full.
+    Only bronze partitions holding ids silver lacks are read in full, or none at all where
+    the rows that just ``arrived`` in bronze are given.
     """
     lake = lake.current(spark)
-    new = lake.bronze.pending(spark, lake.silver.ids(spark), lambda df: conform_bronze(df, tz))
+    new = _waiting(spark, lake.bronze, lake.silver.ids(spark), lambda df: conform_bronze(df, tz), arrived)
     if new is None:
         return StageResult("silver", spark.createDataFrame([], schemas.ddl(schemas.SILVER)), 0)
     first = keep_first(without_withdrawn(new, lake.withdrawn(spark)), "unique_id", ["load_date_time"])
@@ -295,11 +312,11 @@ def silver_stage(spark: SparkSession, lake: Lake, run_ts: str = RUN_TS, tz: str
 
 
 def gold_stage(
-    spark: SparkSession, lake: Lake, run_ts: str = RUN_TS, scorer=None, tz: str = DEFAULT_TZ
+    spark: SparkSession, lake: Lake, run_ts: str = RUN_TS, scorer=None, tz: str = DEFAULT_TZ, arrived: StageResult | None = None
 ) -> StageResult:
-    """Score every silver entry whose id gold lacks; only new rows reach the model."""
+    """Score every silver entry whose id gold lacks, or of those that just ``arrived``; only new rows reach the model."""
     lake = lake.current(spark)
-    new = lake.silver.pending(spark, lake.gold.ids(spark), conform_silver)
+    new = _waiting(spark, lake.silver, lake.gold.ids(spark), conform_silver, arrived)
     if new is None:
         return StageResult("gold", spark.createDataFrame([], schemas.ddl(schemas.GOLD)), 0)
     first = keep_first(without_withdrawn(new, lake.withdrawn(spark)), "unique_id", ["load_date_time"])
@@ -311,10 +328,10 @@ def gold_stage(
     return StageResult("gold", batch, appended)
 
 
-def publish_stage(spark: SparkSession, lake: Lake, tz: str = DEFAULT_TZ) -> StageResult:
-    """Append every gold row whose id the serving table lacks, repeats included."""
+def publish_stage(spark: SparkSession, lake: Lake, tz: str = DEFAULT_TZ, arrived: StageResult | None = None) -> StageResult:
+    """Append every gold row whose id the serving table lacks, repeats included, or of those that just ``arrived``."""
     lake = lake.current(spark)
-    new = lake.gold.pending(spark, lake.serving.ids(spark), conform_gold)
+    new = _waiting(spark, lake.gold, lake.serving.ids(spark), conform_gold, arrived)
     if new is None:
         return StageResult("serving", spark.createDataFrame([], schemas.ddl(schemas.SERVING)), 0)
     rows = to_serving(without_withdrawn(new, lake.withdrawn(spark)), tz)
@@ -326,15 +343,18 @@ def publish_stage(spark: SparkSession, lake: Lake, tz: str = DEFAULT_TZ) -> Stag
 
 
 def cycle(
-    spark: SparkSession, polls: DataFrame, lake: Lake, run_ts: str = RUN_TS, scorer=None, tz: str = DEFAULT_TZ
+    spark: SparkSession, polls: DataFrame, lake: Lake, run_ts: str = RUN_TS, scorer=None, tz: str = DEFAULT_TZ, heal: bool = True
 ) -> list[StageResult]:
-    """One scheduled run: bronze, silver, gold and serving, each reading what the previous appended."""
-    return [
-        bronze_stage(spark, polls, lake, tz),
-        silver_stage(spark, lake, run_ts, tz),
-        gold_stage(spark, lake, run_ts, scorer, tz),
-        publish_stage(spark, lake, tz),
-    ]
+    """One scheduled run: bronze, silver, gold and serving in order.
+
+    Each stage takes all that waits in the layer before it, so a run also finishes what an
+    earlier one left.  Without ``heal`` it takes only the rows that this run appended
+    there and never compares whole layers; that is right after a run that finished.
+    """
+    bronze = bronze_stage(spark, polls, lake, tz)
+    silver = silver_stage(spark, lake, run_ts, tz, None if heal else bronze)
+    gold = gold_stage(spark, lake, run_ts, scorer, tz, None if heal else silver)
+    return [bronze, silver, gold, publish_stage(spark, lake, tz, None if heal else gold)]
 
 
 def counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

@@ -38,13 +38,17 @@ def start_news_stream(
     """Start the pipeline over the streaming DataFrame ``polls``.
 
     ``available_now`` drains what has landed and stops; otherwise the
-    query polls every ``processing_time`` (for example ``"30 minutes"``).
+    query polls every ``processing_time`` (for example ``"30 minutes"``).  The first
+    micro-batch also finishes what an earlier run left between layers; later ones hand only
+    their own rows from layer to layer.
     """
+    finished = []
 
     def run_batch(batch: DataFrame, epoch: int) -> None:
         # Each micro-batch stages under a working folder of its own and removes it once appended.
         own = replace(lake, work=f"{lake.work}/batch-{epoch}-{uuid.uuid4().hex[:8]}")
-        cycle(spark, batch, own, run_ts=None, scorer=scorer, tz=tz)
+        cycle(spark, batch, own, run_ts=None, scorer=scorer, tz=tz, heal=not finished)
+        finished[:] = [epoch]
         own.drop_staging(spark)
 
     writer = polls.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)

@@ -152,3 +152,22 @@ def test_run_until_stable_ends_with_empty_run(spark, scale):
     assert all(r.rows_appended == 0 for r in rows if r.run == last)
     first = {r.layer: r.rows_appended for r in rows if r.run == 1}
     assert first["bronze"] == jobs.load_bronze(spark, scale_dir(scale)).count()
+
+
+def test_a_run_without_healing_moves_only_its_own_rows(spark, tmp_path, monkeypatch):
+    lk = lake(spark, tmp_path)
+    t0 = dt.datetime(2024, 1, 1, 5, 0)
+    jobs.bronze_stage(spark, made_up_polls(spark, [(1, t0, ["left over"])]), lk)
+    jobs.cycle(spark, made_up_polls(spark, [(2, t0, ["a"])]), lk, scorer=TEST_SCORER)
+    assert lk.serving.read(spark).count() == 2
+
+    def whole_layer(*args):
+        raise AssertionError("compares whole layers")
+
+    monkeypatch.setattr(type(lk.bronze), "pending", whole_layer)
+    for titles, appended in ((["a", "b", "c"], 2), (["a"], 0)):
+        results = jobs.cycle(spark, made_up_polls(spark, [(3, t0, titles)]), lk, scorer=TEST_SCORER, heal=False)
+        assert [r.appended for r in results] == [appended] * 4
+    served = lk.serving.read(spark)
+    assert sorted(r.title for r in served.collect()) == ["a", "b", "c", "left over"]
+    assert served.where("sentiment IS NULL OR load_date IS NULL").isEmpty()
