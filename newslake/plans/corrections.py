@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslake import DEFAULT_TZ, schemas
-from newslake.functions.dates import local_date
+from newslake.functions.dates import local_date, parse_published
+from newslake.functions.sentiment import default_scorer
 from newslake.functions.tags import tag_terms
+from newslake.functions.text import analysis_text, nan_to_null, nulls_for_nan
 from newslake.operators.incremental import keep_first
 from newslake.operators.maintenance import current_pub_date
 from newslake.operators.withdrawals import WITHDRAWALS, withdrawn_rows, without_withdrawn
@@ -25,9 +27,12 @@ from newslake.plans.pipeline import (
     conform_silver,
     counts_frame,
     cycle,
+    to_bronze,
     unify_bronze_rows,
+    with_tone,
 )
 from newslake.session import new_run_folder, staged
+from newslake.sources import feed_parser
 from newslake.sources.tables import read_table
 
 
@@ -157,6 +162,86 @@ def propagate_repairs(spark: SparkSession, data_dir: str, lake: Lake | None = No
     return carry_repairs(spark, lake or Lake.at(new_run_folder(spark, "propagate-repairs"), legacy_dir=data_dir))
 
 
+# ---------------------------------------------------------------- stories read anew from the archive
+
+# What a stored story takes from its feed entry; title, source and link identify it.
+PARSED = ("summary", "author", "published", "tags", "media_content")
+
+
+def archived_values(polls: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """What the feeds said of each (unique_id, link) when it was first seen, as today's parser reads it."""
+    parsed = feed_parser.entries(feed_parser.parse_items(feed_parser.split_items(polls)), ("extras",))
+    first = keep_first(parsed, ["unique_id", "link"], ["fetched_at", "poll_id", "entry_pos"])
+    terms = tag_terms(F.col("tags"))
+    return nulls_for_nan(to_bronze(first, tz)).select(
+        F.col("unique_id").alias("story_id"),
+        F.col("link").alias("story_link"),
+        *[F.col(name).alias(f"new_{name}") for name in PARSED],
+        parse_published(F.col("published"), tz).alias("new_pub_date"),
+        terms["term1"].alias("new_term1"),
+        terms["term2"].alias("new_term2"),
+    )
+
+
+def _is_archived() -> Column:
+    return (F.col("unique_id") == F.col("story_id")) & nan_to_null(F.col("link")).eqNullSafe(F.col("story_link"))
+
+
+def _reparse(layer: str, values: DataFrame, scorer, tz: str):
+    """A rewrite that gives the rows of ``layer`` their archived values and scores texts that change."""
+
+    def reparsed(part: DataFrame) -> DataFrame | None:
+        new = {name: F.col(f"new_{name}") for name in (*PARSED, *REPAIRED)}
+        new["pubDate"] = local_date(F.col("new_pub_date"), tz)
+        new["text_for_analysis"] = analysis_text(F.col("title"), F.col("new_summary"))
+        if layer != "bronze":
+            new["tags"] = F.coalesce(F.col("new_tags"), F.lit("No Tag"))
+        new = {name: value for name, value in new.items() if name in part.columns}
+        differs = F.lit(False)
+        for name, value in new.items():
+            differs = differs | ~F.col(name).eqNullSafe(value)
+        if part.join(values, _is_archived()).where(differs).isEmpty():
+            return None
+        rows = part.join(values, _is_archived(), "left")
+        known = F.col("story_id").isNotNull()
+        if "text_for_analysis" in new:
+            text = new["text_for_analysis"]
+            rewritten = known & ~F.col("text_for_analysis").eqNullSafe(text)
+            rows = with_tone(rows.withColumns({"_rewritten": rewritten, "_text": F.when(rewritten, text)}), "_text", scorer)
+        out = {name: F.when(known, value).otherwise(F.col(name)) for name, value in new.items()}
+        if "text_for_analysis" in new:
+            out |= {name: F.when(F.col("_rewritten"), F.col(f"_tone.{name}")).otherwise(F.col(name)) for name in ("sentiment", "score")}
+        return rows.select(*[out.get(name, F.col(f"`{name}`")).alias(name) for name in part.columns])
+
+    return reparsed
+
+
+def reparse(spark: SparkSession, lake: Lake, polls: DataFrame, scorer=None, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Correct stored stories in every layer from archived polls; returns the matched rows with their new values.
+
+    Ids, titles, links and load stamps stay, as do stories that no poll holds.  Parts of a
+    layer in which nothing changes are not written again.
+    """
+    now = lake.current(spark)
+    values = staged(archived_values(polls, tz), "archived-values")
+    scorer = scorer or default_scorer(spark)
+    lake.rewrite(spark, {layer: _reparse(layer, values, scorer, tz) for layer in LAYERS})
+    report = spark.createDataFrame([], "layer string, unique_id string, link string, summary string, author string, pub_date timestamp, term1 string, term2 string")
+    for layer in LAYERS:
+        keys = [] if layer == "serving" else [lambda part: part.select("unique_id", "link")]
+        stored = getattr(now, layer).read(spark, *keys)
+        if stored is not None:
+            matched = stored.select("unique_id", "link").join(values, _is_archived())
+            named = [F.col(f"new_{name}").alias(name) for name in ("summary", "author", *REPAIRED)]
+            report = report.union(matched.select(F.lit(layer), "unique_id", F.col("story_link"), *named))
+    return report
+
+
+def reparse_stories(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Read all archived feed bodies anew and correct the stories that the layers hold, after a parser fix."""
+    lake = lake or Lake.at(new_run_folder(spark, "reparse-stories"), legacy_dir=data_dir)
+    return reparse(spark, lake, read_table(spark, data_dir, "feed_polls"))
+
 
 # ---------------------------------------------------------------- one schema for bronze
 

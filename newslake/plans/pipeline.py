@@ -207,14 +207,17 @@ def to_silver(bronze: DataFrame, run_ts: str, tz: str = DEFAULT_TZ) -> DataFrame
     )
 
 
+def with_tone(df: DataFrame, text_column: str, scorer) -> DataFrame:
+    """Add ``_tone``, the struct of sentiment and score that the scorer gives a text; null for a null text."""
+    if isinstance(scorer, TrainedScorer):
+        return scorer.add_tone(df, text_column, "_tone")
+    return df.withColumn("_tone", scorer(F.col(text_column)))
+
+
 def with_sentiment(df: DataFrame, scorer) -> DataFrame:
     """Add ``text_for_analysis`` and the scorer's ``sentiment`` and ``score``."""
     text = analysis_text(F.col("title"), F.col("summary"))
-    scored = df.withColumn("text_for_analysis", text)
-    if isinstance(scorer, TrainedScorer):
-        scored = scorer.add_tone(scored, "text_for_analysis", "_tone")
-    else:
-        scored = scored.withColumn("_tone", scorer(F.col("text_for_analysis")))
+    scored = with_tone(df.withColumn("text_for_analysis", text), "text_for_analysis", scorer)
     return scored.withColumn("sentiment", F.col("_tone.sentiment")).withColumn(
         "score", F.col("_tone.score")
     ).drop("_tone")
