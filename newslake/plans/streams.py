@@ -15,11 +15,11 @@ from newslake.sources.layers import read_parquet_if_exists
 from newslake.sources.tables import read_table, table_path
 from newslake.streaming import breaking, landing, monitors
 from newslake.streaming.news_stream import appended_copies, start_news_stream
-from newslake.streaming.sources import file_stream, poll_stream
+from newslake.streaming.sources import file_stream, table_stream
 
 
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return poll_stream(spark, data_dir, glob="feed_polls.parquet")
+    return table_stream(spark, data_dir, "feed_polls")
 
 
 def news_stream(spark: SparkSession, data_dir: str) -> DataFrame:

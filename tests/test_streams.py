@@ -1,5 +1,7 @@
 """Streaming jobs: equal to the batch run, and to SQL where it states the answer."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from newslake.plans.pipeline import Lake, cycle
 from newslake.session import new_run_folder
 from newslake.sources.tables import read_table
 from newslake.streaming.news_stream import appended_copies, start_news_stream
-from newslake.streaming.sources import poll_stream
+from newslake.streaming.sources import POLL_SCHEMA, poll_stream, table_stream
 from tests.conftest import assert_same_rows, duck, scale_dir
 
 
@@ -89,3 +91,29 @@ def test_hourly_windows_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert [(r.window_start, r.new_ids) for r in rows] == [(rows[0].window_start, 2)]
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, tmp_path_factory):
+    """Tables stored as folders of several files; their polls and stories are made up for the test."""
+    root, rows = str(tmp_path_factory.mktemp("folders")), []
+    for i, source in enumerate(("wire_a", "wire_b", "wire_c", "wire_a")):
+        body = f"<rss><item><title>Common</title></item><item><title>Story {i % 3}</title></item></rss>"
+        rows.append((i, source, "u", dt.datetime(2024, 1, 1, 5 + i), 200, 1 + i % 2, None, None, bytearray(body.encode())))
+    spark.createDataFrame(rows, POLL_SCHEMA).repartition(3).write.parquet(f"{root}/feed_polls.parquet")
+    stories = [(str(i), dt.datetime(2024, 1, 1, 5), "Positive", 0.5 + i / 10) for i in range(4)]
+    gold = spark.createDataFrame(stories, "unique_id string, pub_date timestamp, sentiment string, score double")
+    gold.repartition(3).write.parquet(f"{root}/gold_entries.parquet")
+    return root
+
+
+def test_breaking_headlines_of_a_folder_of_polls(spark, folder_tables):
+    assert [tuple(r) for r in streams.stream_breaking_headlines(spark, folder_tables).collect()] == [
+        ("Common", dt.datetime(2024, 1, 1, 7), 3, "wire_a")
+    ]
+
+
+def test_news_stream_of_a_folder_of_polls(spark, folder_tables):
+    appended = streams.news_stream(spark, folder_tables)
+    # Each of the three sources has "Common" and one story of its own.
+    assert appended.where("layer = 'bronze'").count() == 6
