@@ -117,3 +117,10 @@ def test_news_stream_of_a_folder_of_polls(spark, folder_tables):
     appended = streams.news_stream(spark, folder_tables)
     # Each of the three sources has "Common" and one story of its own.
     assert appended.where("layer = 'bronze'").count() == 6
+
+
+def test_feed_health_of_a_folder_of_polls(spark, folder_tables):
+    rows = streams.stream_feed_health(spark, folder_tables).orderBy("window_start").collect()
+    assert [(r.source, r.window_start.hour, r.polls, r.failed, r.retried) for r in rows] == [
+        ("wire_a", 5, 1, 0, 0), ("wire_b", 6, 1, 0, 1), ("wire_c", 7, 1, 0, 0), ("wire_a", 8, 1, 0, 1)
+    ]
