@@ -124,3 +124,8 @@ def test_feed_health_of_a_folder_of_polls(spark, folder_tables):
     assert [(r.source, r.window_start.hour, r.polls, r.failed, r.retried) for r in rows] == [
         ("wire_a", 5, 1, 0, 0), ("wire_b", 6, 1, 0, 1), ("wire_c", 7, 1, 0, 0), ("wire_a", 8, 1, 0, 1)
     ]
+
+
+def test_first_sightings_of_a_folder_of_polls(spark, folder_tables):
+    rows = streams.stream_first_sightings_hourly(spark, folder_tables).orderBy("window_start").collect()
+    assert [(r.source, r.window_start.hour, r.new_ids) for r in rows] == [("wire_a", 5, 2), ("wire_b", 6, 2), ("wire_c", 7, 2)]
