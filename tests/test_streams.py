@@ -129,3 +129,8 @@ def test_feed_health_of_a_folder_of_polls(spark, folder_tables):
 def test_first_sightings_of_a_folder_of_polls(spark, folder_tables):
     rows = streams.stream_first_sightings_hourly(spark, folder_tables).orderBy("window_start").collect()
     assert [(r.source, r.window_start.hour, r.new_ids) for r in rows] == [("wire_a", 5, 2), ("wire_b", 6, 2), ("wire_c", 7, 2)]
+
+
+def test_poll_yield_of_a_folder_of_polls(spark, folder_tables):
+    rows = streams.stream_poll_yield(spark, folder_tables).orderBy("poll_id").collect()
+    assert [(r.poll_id, r.items, r.new_items) for r in rows] == [(0, 2, 2), (1, 2, 2), (2, 2, 2), (3, 2, 0)]
