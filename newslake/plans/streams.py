@@ -15,7 +15,7 @@ from newslake.sources.layers import read_parquet_if_exists
 from newslake.sources.tables import read_table, table_path
 from newslake.streaming import breaking, landing, monitors
 from newslake.streaming.news_stream import appended_copies, start_news_stream
-from newslake.streaming.sources import file_stream, table_stream
+from newslake.streaming.sources import table_stream
 
 
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def stream_sentiment_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming label mix over 24-hour windows of publication time, every six hours."""
     root = new_run_folder(spark, "stream-sentiment")
     schema = read_table(spark, data_dir, "gold_entries").schema
-    gold = file_stream(spark, data_dir, schema, glob="gold_entries.parquet")
+    gold = table_stream(spark, data_dir, "gold_entries", schema)
     agg = monitors.sentiment_sliding(gold)
     monitors.run_to_table(agg, f"{root}/sliding", f"{root}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/sliding")

@@ -134,3 +134,9 @@ def test_first_sightings_of_a_folder_of_polls(spark, folder_tables):
 def test_poll_yield_of_a_folder_of_polls(spark, folder_tables):
     rows = streams.stream_poll_yield(spark, folder_tables).orderBy("poll_id").collect()
     assert [(r.poll_id, r.items, r.new_items) for r in rows] == [(0, 2, 2), (1, 2, 2), (2, 2, 2), (3, 2, 0)]
+
+
+def test_sliding_sentiment_of_a_folder_of_stories(spark, folder_tables):
+    rows = streams.stream_sentiment_sliding(spark, folder_tables).orderBy("window_start").collect()
+    starts = [dt.datetime(2023, 12, 31, 6) + dt.timedelta(hours=6 * k) for k in range(4)]
+    assert [(r.window_start, r.sentiment, r.rows, round(r.mean_score, 9)) for r in rows] == [(t, "positive", 4, 0.65) for t in starts]
