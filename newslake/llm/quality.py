@@ -147,8 +147,10 @@ def train_quality_model(texts: list[str], good: np.ndarray) -> QualityModel:
     """Fit the field to documents whose lines all carry the document's label, then the document odds."""
     if not len(texts):
         return QualityModel(np.zeros(len(line_features([b""])[0][0])), np.zeros((2, 2)))
-    encoded = [text.encode("utf-8", "replace") for text in texts]
-    features, lengths, per_text = line_features(encoded)
+    # Only the features of lines are held for all texts; those of single characters need far more memory than the text.
+    parts = [line_features(chunk) for _, chunk in text_chunks(texts)]
+    features, lengths, per_text = (np.concatenate(arrays) for arrays in zip(*parts, strict=True))
+    del parts
     label = np.repeat(good.astype(float), per_text)
     # A document weighs the same however many lines it has.
     weight = (lengths + 1.0) / np.repeat(np.add.reduceat(lengths + 1.0, np.cumsum(per_text) - per_text), per_text) / len(texts)

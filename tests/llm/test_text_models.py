@@ -1,11 +1,12 @@
 """Language and quality models on held-out documents and odd texts."""
 
+import tracemalloc
 import zlib
 
 import numpy as np
 
 from newslake.llm.language import document_languages, identify_languages, language_model, train_language_model
-from newslake.llm.quality import chain_marginals, document_quality, quality_model, score_quality
+from newslake.llm.quality import chain_marginals, document_quality, quality_model, score_quality, train_quality_model
 from newslake.sources.tables import read_table
 from tests.conftest import scale_dir
 
@@ -90,3 +91,17 @@ def test_number_signs_are_no_letters():
     from newslake.llm.language import has_letter
 
     assert [has_letter(text) for text in ("²³ ½ Ⅷ 12 _", "", "1 é", "-ष", "ª")] == [False, False, True, True, True]
+
+
+def test_quality_training_needs_little_more_memory_than_its_texts():
+    # Texts made up for the test: 64 of 128 kB, in lines of 1 kB.
+    texts = [("\n".join((word * 250)[:1023] for _ in range(128))) for word in ("good words. ", "B@D||!! ") * 32]
+    tracemalloc.start()
+    try:
+        model = train_quality_model(texts, np.array([1, 0] * 32))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * sum(map(len, texts))
+    good, bad = model.scores(texts[:2])
+    assert good > 0.9 and bad < 0.1
