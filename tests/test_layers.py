@@ -34,3 +34,11 @@ def test_very_long_tags_leave_other_rows_intact(spark):
 def test_an_address_with_a_blank_is_an_error_row():
     result = fetch_one("http://localhost/a b", 1.0, 1, (0.0,))
     assert result["body"] is None and result["error"].startswith("connection error")
+
+
+def test_small_batch_is_written_by_several_tasks(spark, tmp_path):
+    layer = Layer(str(tmp_path / "days"), ("day",))
+    layer.append(spark.range(40).selectExpr("id", "id AS day"), 40)
+    files = [path.name for path in (tmp_path / "days").glob("day=*/part-*.parquet")]
+    assert len(files) == 40 and len({name[: len("part-00000")] for name in files}) > 1
+    assert layer.read(spark).count() == 40
