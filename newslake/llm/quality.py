@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslake.llm.samples import texts_per_class
-from newslake.llm.shingles import text_chunks, word_hashes
+from newslake.llm.shingles import CHUNK_BYTES, text_chunks, word_hashes
 from newslake.llm.workers import prepare_workers
 from newslake.sources.tables import read_table
 
@@ -37,6 +37,27 @@ _CLASS_OF = np.array(
 )
 
 
+def _characters_and_words(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Characters of each class in every line, and each word's line and hash.
+
+    Works through ``data`` in blocks that end between words, as numbers for every single
+    character take many times the memory of the text.
+    """
+    edges = np.concatenate(([0], np.cumsum(lengths)))
+    counts, lines, words = np.zeros(len(lengths) * 8, np.int64), [], []
+    blanks, first = np.flatnonzero(data <= 32), 0
+    while first < len(data) or not words:
+        at = np.searchsorted(blanks, first + CHUNK_BYTES)
+        last = int(blanks[at]) if at < len(blanks) else len(data)
+        line_of = np.repeat(np.arange(len(lengths)), np.diff(edges.clip(first, last)))
+        counts += np.bincount(line_of * 8 + _CLASS_OF[data[first:last]], minlength=len(counts))
+        starts, hashes = word_hashes(data[first:last])
+        lines.append(line_of[starts])
+        words.append(hashes)
+        first = last
+    return counts.reshape(-1, 8), np.concatenate(lines), np.concatenate(words)
+
+
 def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features of every line, each line's length in bytes and the lines of each text.
 
@@ -49,14 +70,12 @@ def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     repeated = [line in seen or bool(seen.add(line)) for own, seen in ((own, set()) for own in lines) for line in own]
     lengths = np.array([len(line) for own in lines for line in own])
     data = np.frombuffer(b"".join(line for own in lines for line in own), np.uint8)
-    line_of = np.repeat(np.arange(len(lengths)), lengths)
-    counts = np.bincount(line_of * 8 + _CLASS_OF[data], minlength=8 * len(lengths)).reshape(-1, 8)
+    counts, line_of, words = _characters_and_words(data, lengths)
     share = counts / np.maximum(lengths, 1)[:, None]
     word_length = lengths / (counts[:, 3] + 1)
-    starts, words = word_hashes(data)
-    words += line_of[starts].astype(np.uint64)  # words joined across a line's end never count as repeats
-    again = np.bincount(line_of[starts[1:]], weights=words[1:] == words[:-1], minlength=len(lengths))
-    again = again / np.maximum(np.bincount(line_of[starts], minlength=len(lengths)), 1)
+    words += line_of.astype(np.uint64)  # words joined across a line's end never count as repeats
+    again = np.bincount(line_of[1:], weights=words[1:] == words[:-1], minlength=len(lengths))
+    again = again / np.maximum(np.bincount(line_of, minlength=len(lengths)), 1)
     own = np.column_stack([
         share * 4,
         np.sqrt(share),
@@ -147,10 +166,8 @@ def train_quality_model(texts: list[str], good: np.ndarray) -> QualityModel:
     """Fit the field to documents whose lines all carry the document's label, then the document odds."""
     if not len(texts):
         return QualityModel(np.zeros(len(line_features([b""])[0][0])), np.zeros((2, 2)))
-    # Only the features of lines are held for all texts; those of single characters need far more memory than the text.
-    parts = [line_features(chunk) for _, chunk in text_chunks(texts)]
-    features, lengths, per_text = (np.concatenate(arrays) for arrays in zip(*parts, strict=True))
-    del parts
+    encoded = [text.encode("utf-8", "replace") for text in texts]
+    features, lengths, per_text = line_features(encoded)
     label = np.repeat(good.astype(float), per_text)
     # A document weighs the same however many lines it has.
     weight = (lengths + 1.0) / np.repeat(np.add.reduceat(lengths + 1.0, np.cumsum(per_text) - per_text), per_text) / len(texts)
